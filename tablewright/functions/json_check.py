@@ -21,6 +21,7 @@ import json
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 
@@ -54,7 +55,7 @@ def _is_object(s: str) -> bool:
         return False
 
 
-@pandas_udf("boolean")
+@pandas_udf(T.BooleanType())
 def exact_object(texts: pd.Series) -> pd.Series:
     return texts.map(lambda s: s is not None and _is_object(s))
 

@@ -19,7 +19,9 @@ from tablewright.functions.json_check import with_object_flag
 from tablewright.operators.latest import latest_event_value
 from tablewright.specs import USERS
 
-EVENT_ORDER = F.struct("created_at", "event_id")
+def event_order() -> F.Column:
+    """Ordering of events: created_at, ties to the larger event_id."""
+    return F.struct("created_at", "event_id")
 
 
 def seconds_between(later, earlier):
@@ -59,7 +61,7 @@ def repository_event_counts(activity: DataFrame) -> DataFrame:
         .groupBy("repo_id")
         .agg(
             F.countDistinct("event_id").alias("events"),
-            F.max_by("name", EVENT_ORDER).alias("latest_name"),
+            F.max_by("name", event_order()).alias("latest_name"),
         )
     )
     return events

@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 
 from tablewright.functions import rules
 
-_ORDER = F.struct(F.col("ts"), F.col("rid"))
+def _order() -> F.Column:
+    return F.struct(F.col("ts"), F.col("rid"))
 
 
 def value_runs(rows: DataFrame, chunk_seconds: int = 3600) -> DataFrame:
@@ -41,9 +42,9 @@ def value_runs(rows: DataFrame, chunk_seconds: int = 3600) -> DataFrame:
     ).withColumn("_run", F.sum("_start").over(w1.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
     chunk_runs = starts.groupBy("key", "chunk", "_run").agg(
         F.first("vkey").alias("vkey"),
-        F.min_by("vout", _ORDER).alias("vout"),
-        F.min(_ORDER).alias("first"),
-        F.max(_ORDER).alias("last"),
+        F.min_by("vout", _order()).alias("vout"),
+        F.min(_order()).alias("first"),
+        F.max(_order()).alias("last"),
         F.count_distinct("rid").alias("_rows"),
     )
     w2 = Window.partitionBy("key").orderBy("first")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions import rules
-from tablewright.operators.activity import EVENT_ORDER, accounts_from_activity, repository_event_counts
+from tablewright.operators.activity import event_order, accounts_from_activity, repository_event_counts
 from tablewright.operators.latest import latest_account_state
 from tablewright.specs import USERS
 
@@ -35,7 +35,7 @@ def activity_actor_reconciliation(activity: DataFrame, account_snapshots: DataFr
         activity.where(F.col("actor.id").isNotNull())
         .select(F.col("actor.id").alias("actor_id"), "event_id", "created_at", F.col("actor.login").alias("login"))
         .groupBy("actor_id")
-        .agg(F.countDistinct("event_id").alias("events"), F.max_by("login", EVENT_ORDER).alias("activity_login"))
+        .agg(F.countDistinct("event_id").alias("events"), F.max_by("login", event_order()).alias("activity_login"))
     )
     snaps = (
         account_snapshots.where(F.col("http_status") == 200)

@@ -110,9 +110,23 @@ def read_feed(spark: SparkSession, source_dir: str, feed: str) -> DataFrame:
     return spark.read.schema(FEED_SCHEMAS[feed]).parquet(feed_path(source_dir, feed))
 
 
+def _is_file(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isFile()
+
+
 def stream_feed(spark: SparkSession, path: str, feed: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming read of one feed with its declared schema; files are taken oldest first."""
+    """Streaming read of one feed with its declared schema; files are taken oldest first.
+
+    ``path`` is a folder that files arrive in, or a single file, which is
+    then watched in its folder under its own name.
+    """
     reader = spark.readStream.schema(FEED_SCHEMAS[feed]).option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if _is_file(spark, path):
+        folder, name = path.rstrip("/").rsplit("/", 1)
+        return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
