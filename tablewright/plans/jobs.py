@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.operators import activity as act
-from tablewright.operators import graph, history, quality, reconcile
+from tablewright.operators import graph, history, quality, reconcile, sketches
 from tablewright.operators.conform import conform_to_schema, rejected_rows
 from tablewright.operators.latest import latest_account_state, latest_repository_state
 from tablewright.plans import loads, tables
@@ -355,3 +355,7 @@ def sampled_rejection_rate(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def approx_login_length_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.login_length_quantiles(_accounts(spark, source_dir))
+
+
+def approx_heavy_actors(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sketches.approx_heavy_actors(_activity(spark, source_dir), 0.01, 0.001)
