@@ -34,7 +34,7 @@ def qualified(db: str, table: str) -> str:
 
 
 def table_exists(spark: SparkSession, db: str, table: str) -> bool:
-    return spark.catalog.tableExists(table, db)
+    return spark.catalog.tableExists(qualified(db, table))
 
 
 def database_location(spark: SparkSession, db: str) -> str | None:
