@@ -71,6 +71,14 @@ def full_refresh_load(
 # ---------------------------------------------------------------- merges
 
 
+def _state_versions(spark: SparkSession, db: str, prefix: str) -> list[int]:
+    out = []
+    for t in spark.catalog.listTables(db):
+        if t.name.startswith(prefix + "_v") and t.name[len(prefix) + 2 :].isdigit():
+            out.append(int(t.name[len(prefix) + 2 :]))
+    return sorted(out)
+
+
 def merge_batches(
     spark: SparkSession,
     db: str,
@@ -78,27 +86,39 @@ def merge_batches(
     key: str,
     candidates: DataFrame,
     batch_ids: Sequence[int] | None = None,
+    one_merge: bool = True,
 ) -> DataFrame:
-    """Merge candidate rows into ``db.<spec.name>`` batch by batch, ascending.
+    """Merge candidate rows of the given fetch batches into ``db.<spec.name>``.
 
     The merge state (declared columns plus ordering columns and status, 404
-    winners kept as tombstones) is written as a new table version after
-    every batch, which also cuts the lineage. The declared table is then
-    replaced by the live rows of the final state. Returns the table read back.
+    winners kept as tombstones) lives in versioned tables of ``db`` and is
+    carried across runs, so a later run merges only new batches into it.
+    Because the winner per key is the greatest (fetched_at, record_id)
+    whatever batch brings it, merging batches one by one in ascending order
+    and merging them together give the same state; ``one_merge`` (default)
+    merges all given batches in a single aggregation, otherwise one
+    aggregation runs per batch. Re-merging a batch changes nothing. The
+    declared table is then replaced by the live rows of the state.
+    Returns the table read back.
     """
-    if batch_ids is None:
-        batch_ids = [r.batch_id for r in candidates.select("batch_id").distinct().orderBy("batch_id").collect()]
-    state_name = f"_{spec.name}_merge_state"
-    version = 0
-    current = None
-    for b in batch_ids:
-        merged = merge_state(current, candidates.where(F.col("batch_id") == F.lit(b)), spec, key)
+    prefix = f"_{spec.name}_merge_state"
+    versions = _state_versions(spark, db, prefix)
+    version = versions[-1] if versions else 0
+    current = spark.table(qualified(db, f"{prefix}_v{version}")) if version else None
+    if one_merge:
+        groups = [None if batch_ids is None else list(batch_ids)]
+    else:
+        if batch_ids is None:
+            batch_ids = [r.batch_id for r in candidates.select("batch_id").distinct().orderBy("batch_id").collect()]
+        groups = [[b] for b in batch_ids]
+    for group in groups:
+        rows = candidates if group is None else candidates.where(F.col("batch_id").isin(group))
+        merged = merge_state(current, rows, spec, key)
         version += 1
-        name = f"{state_name}_v{version}"
-        merged.write.mode("overwrite").format("parquet").saveAsTable(qualified(db, name))
+        merged.write.mode("overwrite").format("parquet").saveAsTable(qualified(db, f"{prefix}_v{version}"))
         if version > 1:
-            spark.sql(f"DROP TABLE IF EXISTS {qualified(db, f'{state_name}_v{version - 1}')}")
-        current = spark.table(qualified(db, name))
+            spark.sql(f"DROP TABLE IF EXISTS {qualified(db, f'{prefix}_v{version - 1}')}")
+        current = spark.table(qualified(db, f"{prefix}_v{version}"))
     create_table_if_absent(spark, db, spec)
     if current is not None:
         conform_to_schema(live_rows(current, spec), spec, on_invalid="fail").write.insertInto(
