@@ -9,6 +9,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -175,6 +176,19 @@ def _ensure_batch_tables(spark: SparkSession, db: str) -> None:
     )
 
 
+def _overwrite_partition(spark: SparkSession, db: str, table: str, batch_id: int, rows: DataFrame) -> None:
+    """Replace exactly one batch partition; a replay of the same batch replaces, never doubles."""
+    view = f"_batch_rows_{uuid.uuid4().hex[:12]}"
+    rows.createOrReplaceTempView(view)
+    try:
+        cols = ", ".join(f"`{c}`" for c in rows.columns)
+        spark.sql(
+            f"INSERT OVERWRITE TABLE {qualified(db, table)} PARTITION (batch_id = {int(batch_id)}) SELECT {cols} FROM {view}"
+        )
+    finally:
+        spark.catalog.dropTempView(view)
+
+
 def incremental_batch_load(
     spark: SparkSession, db: str, accounts: DataFrame, max_batches: int | None = None
 ) -> DataFrame:
@@ -197,10 +211,8 @@ def incremental_batch_load(
         todo = todo[:max_batches]
     for b in todo:
         batch = accounts.where(F.col("batch_id") == F.lit(b))
-        accepted = accepted_live_rows(batch, USERS, ACCOUNT_RENAMES).withColumn("batch_id", F.lit(b).cast("long"))
-        accepted.write.option("partitionOverwriteMode", "dynamic").insertInto(qualified(db, "users_by_batch"), overwrite=True)
-        bad = live_rejections(batch, USERS, ACCOUNT_RENAMES).withColumn("batch_id", F.lit(b).cast("long"))
-        bad.write.option("partitionOverwriteMode", "dynamic").insertInto(qualified(db, "users_rejected_by_batch"), overwrite=True)
+        _overwrite_partition(spark, db, "users_by_batch", b, accepted_live_rows(batch, USERS, ACCOUNT_RENAMES))
+        _overwrite_partition(spark, db, "users_rejected_by_batch", b, live_rejections(batch, USERS, ACCOUNT_RENAMES))
         loaded = spark.table(qualified(db, "users_by_batch")).where(F.col("batch_id") == F.lit(b)).count()
         counts = batch.agg(
             F.count("*").alias("source_rows"),
