@@ -26,6 +26,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tablewright.workspace import ensure_checkpoint_dir
+
 _SUMMARY = T.StructType(
     [
         T.StructField("actor_id", T.LongType()),
@@ -59,7 +61,9 @@ def approx_heavy_actors(activity: DataFrame, min_share: float = 0.01, tolerance:
     """Actors with an estimated share of at least ``min_share``: actor_id, approx_share."""
     k = math.ceil(2 / tolerance)
     summary = activity.select("event_id", F.col("actor.id").alias("actor_id")).mapInPandas(_summaries(k), _SUMMARY)
-    merged = summary.groupBy("actor_id", "is_total").agg(F.sum("events").alias("events"))
+    # The merged summaries are small; checkpointing them makes the feed scan happen once.
+    ensure_checkpoint_dir(activity.sparkSession)
+    merged = summary.groupBy("actor_id", "is_total").agg(F.sum("events").alias("events")).checkpoint()
     total = merged.where(F.col("is_total")).agg(F.sum("events")).scalar()
     share = F.col("events") / total
     return merged.where(~F.col("is_total") & (share >= F.lit(min_share - tolerance / 2))).select(
