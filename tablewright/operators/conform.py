@@ -137,8 +137,13 @@ def rejected_rows(
 
 
 def first_rejection(df: DataFrame, spec: TableSpec, renames: Mapping[str, str] | None = None) -> tuple[str, str] | None:
-    """(column, reason) of some rejected value, or None; scans until the first hit."""
-    found = rejected_rows(df, spec, [], renames).select("column_name", "reason").limit(1).collect()
+    """(column, reason) of some rejected value, or None; scans until the first hit.
+
+    Rows are filtered with the plain rule expressions first, so only a row
+    that breaks a rule is expanded into its violations.
+    """
+    bad = df.where(has_rejection(df, spec, renames)).limit(1)
+    found = rejected_rows(bad, spec, [], renames).select("column_name", "reason").limit(1).collect()
     return (found[0].column_name, found[0].reason) if found else None
 
 

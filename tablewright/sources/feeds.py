@@ -111,10 +111,15 @@ def read_feed(spark: SparkSession, source_dir: str, feed: str) -> DataFrame:
 
 
 def _is_file(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p) and fs.getFileStatus(p).isFile()
+    """True when ``path`` is a single file on the session's file system."""
+    try:
+        jvm = spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        return bool(fs.exists(p) and fs.getFileStatus(p).isFile())
+    except Exception:
+        # Sessions without JVM access (Spark Connect): a folder is assumed.
+        return False
 
 
 def stream_feed(spark: SparkSession, path: str, feed: str, max_files_per_trigger: int | None = None) -> DataFrame:
