@@ -57,17 +57,37 @@ def _is_object(s: str) -> bool:
 
 @pandas_udf(T.BooleanType())
 def exact_object(texts: pd.Series) -> pd.Series:
-    return texts.map(lambda s: s is not None and _is_object(s))
+    return texts.map(lambda s: None if s is None else _is_object(s))
 
 
 def with_object_flag(df: DataFrame, text_col: str, flag: str) -> DataFrame:
-    """Add boolean ``flag``: the text is exactly one JSON object. NULL text gives NULL."""
+    """Add boolean ``flag``: the text is exactly one JSON object. NULL text gives NULL.
+
+    One scan: the JVM verdict stands for every row it accepts; the Python
+    check receives the text only of rows the lenient parser reads as one
+    value but the variant parser refused, and NULL for all others.
+    """
     text = F.col(text_col)
-    tagged = df.withColumn("_strict", strict_object(text)).withColumn(
-        "_doubt", text.isNotNull() & ~F.coalesce(F.col("_strict"), F.lit(False)) & lenient_single_value(text)
-    )
-    sure = tagged.filter(~F.col("_doubt")).withColumn(
-        flag, F.when(text.isNotNull(), F.coalesce(F.col("_strict"), F.lit(False)))
+    strict = F.coalesce(strict_object(text), F.lit(False))
+    tagged = df.withColumn("_strict", strict).withColumn(
+        "_doubt", text.isNotNull() & ~F.col("_strict") & lenient_single_value(text)
     )
-    doubtful = tagged.filter(F.col("_doubt")).withColumn(flag, exact_object(text))
-    return sure.unionByName(doubtful).drop("_strict", "_doubt")
+    exact = exact_object(F.when(F.col("_doubt"), text))
+    return tagged.withColumn(
+        flag, F.when(text.isNull(), F.lit(None)).when(F.col("_doubt"), exact).otherwise(F.col("_strict"))
+    ).drop("_strict", "_doubt")
+
+
+def not_an_object(df: DataFrame, text_col: str) -> DataFrame:
+    """Rows whose text is NULL or not exactly one JSON object, in one scan.
+
+    The JVM check filters first, so only refused rows reach the Python
+    check. The Python step is marked non-deterministic so that the
+    optimizer keeps it above that filter instead of merging the filters.
+    """
+    text = F.col(text_col)
+    refused = df.where(text.isNull() | ~F.coalesce(strict_object(text), F.lit(False)))
+    doubt = text.isNotNull() & lenient_single_value(text)
+    exact = exact_object.asNondeterministic()(F.when(doubt, text))
+    checked = refused.withColumn("_exact", F.coalesce(F.when(doubt, exact), F.lit(False)))
+    return checked.where(text.isNull() | ~F.col("_exact")).drop("_exact")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions import rules
-from tablewright.functions.json_check import with_object_flag
+from tablewright.functions.json_check import not_an_object
 from tablewright.operators.latest import latest_event_value
 from tablewright.specs import USERS
 
@@ -106,9 +106,8 @@ def late_events(activity: DataFrame, threshold_seconds: int = 3600) -> DataFrame
 
 def payload_problems(activity: DataFrame) -> DataFrame:
     """Events whose payload is NULL ('missing') or not exactly one JSON object ('malformed')."""
-    flagged = with_object_flag(activity.select("event_id", "event_type", "payload"), "payload", "_is_object")
     return (
-        flagged.where(F.col("payload").isNull() | ~F.col("_is_object"))
+        not_an_object(activity.select("event_id", "event_type", "payload"), "payload")
         .dropDuplicates(["event_id"])
         .select(
             "event_id",
