@@ -1,24 +1,23 @@
 """One-pass heavy hitters: the actors behind at least a given share of events.
 
-Each partition keeps a Misra-Gries style summary: the exact counts of its
-``k`` most frequent actors (its events de-duplicated by event_id). An actor
-left out of a partition's summary occurs there at most as often as the
-(k+1)-th actor, which is at most n_p / (k+1) times; summed over partitions
-an actor's count is under-estimated by at most N / (k+1). The summaries,
-at most k+1 rows per partition, are then added up with one small
-aggregation. Memory per task is bounded by the partition, never by a key.
+Each partition de-duplicates its events by event_id, counts its actors and
+keeps only the actors above ``tolerance / 2`` of the partition's events,
+with their exact partition counts. An actor left out of a partition occurs
+there at most ``n_p * tolerance / 2`` times, so summed over partitions its
+count is under-estimated by at most ``N * tolerance / 2``. A partition keeps
+at most ``2 / tolerance`` actors and, for skewed feeds, only its few heavy
+ones, so the summaries that reach the single small aggregation stay tiny
+however many partitions the feed has. Memory per task is bounded by the
+partition, never by a key.
 
-Choosing ``k = ceil(2 / tolerance)`` keeps the under-count below
-``tolerance / 2`` of all events, so reporting estimates of at least
-``min_share - tolerance / 2`` reports every actor at or above ``min_share``.
-Redelivered copies that land in different partitions are counted twice in
-both the actor's count and the total, which moves a share only by the
-copy rate's deviation.
+Reporting estimates of at least ``min_share - tolerance / 2`` therefore
+reports every actor at or above ``min_share``. Redelivered copies that land
+in different partitions are counted twice in both the actor's count and
+the total, which moves a share only by the copy rate's deviation.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import pandas as pd
@@ -37,7 +36,7 @@ _SUMMARY = T.StructType(
 )
 
 
-def _summaries(k: int):
+def _summaries(tolerance: float):
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         frames = [b for b in batches]
         if not frames:
@@ -45,7 +44,7 @@ def _summaries(k: int):
         part = pd.concat(frames, ignore_index=True).drop_duplicates("event_id")
         total = len(part)
         counts = part["actor_id"].dropna().astype("int64").value_counts()
-        top = counts.iloc[:k]
+        top = counts[counts > total * tolerance / 2]
         yield pd.DataFrame(
             {
                 "actor_id": pd.array(list(top.index) + [None], dtype="Int64"),
@@ -59,8 +58,7 @@ def _summaries(k: int):
 
 def approx_heavy_actors(activity: DataFrame, min_share: float = 0.01, tolerance: float = 0.001) -> DataFrame:
     """Actors with an estimated share of at least ``min_share``: actor_id, approx_share."""
-    k = math.ceil(2 / tolerance)
-    summary = activity.select("event_id", F.col("actor.id").alias("actor_id")).mapInPandas(_summaries(k), _SUMMARY)
+    summary = activity.select("event_id", F.col("actor.id").alias("actor_id")).mapInPandas(_summaries(tolerance), _SUMMARY)
     # The merged summaries are small; checkpointing them makes the feed scan happen once.
     ensure_checkpoint_dir(activity.sparkSession)
     merged = summary.groupBy("actor_id", "is_total").agg(F.sum("events").alias("events")).checkpoint()
