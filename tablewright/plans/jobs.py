@@ -58,22 +58,27 @@ def new_database(spark: SparkSession, job: str) -> str:
 
 
 def conform_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every account snapshot fitted to users; rows holding a rejected value are dropped, duplicates kept."""
     return conform_to_schema(_accounts(spark, source_dir), USERS, on_invalid="drop", renames=ACCOUNT_RENAMES)
 
 
 def conform_repositories(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every repository snapshot fitted to repositories; rows holding a rejected value are dropped."""
     return conform_to_schema(_repos(spark, source_dir), REPOSITORIES, on_invalid="drop", renames=REPO_RENAMES)
 
 
 def strict_conform_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Account snapshots fitted to users in fail mode: the job stops at a rejected value, naming column and reason."""
     return conform_to_schema(_accounts(spark, source_dir), USERS, on_invalid="fail", renames=ACCOUNT_RENAMES)
 
 
 def account_rejected_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every rejected value of the account snapshots: record_id, column_name, reason, raw_value."""
     return rejected_rows(_accounts(spark, source_dir), USERS, ["record_id"], ACCOUNT_RENAMES)
 
 
 def repository_rejected_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every rejected value of the repository snapshots: record_id, column_name, reason, raw_value."""
     return rejected_rows(_repos(spark, source_dir), REPOSITORIES, ["record_id"], REPO_RENAMES)
 
 
@@ -81,29 +86,34 @@ def repository_rejected_values(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def users_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Create users in a fresh database, load the accepted live account rows and read the table back."""
     db = new_database(spark, "users_table")
     src = loads.accepted_live_rows(_accounts(spark, source_dir), USERS, ACCOUNT_RENAMES)
     return tables.users_table(spark, db, src)
 
 
 def repositories_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Create repositories in a fresh database, load the accepted live repository rows and read it back."""
     db = new_database(spark, "repositories_table")
     src = loads.accepted_live_rows(_repos(spark, source_dir), REPOSITORIES, REPO_RENAMES)
     return tables.repositories_table(spark, db, src)
 
 
 def declare_tables_from_specs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Create every table the column specs declare and report the columns the catalog holds."""
     db = new_database(spark, "declare_tables")
     return tables.declare_tables(spark, db, specs_from_frame(read_feed(spark, source_dir, COLUMN_SPECS)))
 
 
 def bootstrap_empty_database(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reset a database to the declared tables, empty; report (table_name, row_count)."""
     db = new_database(spark, "bootstrap")
     specs = specs_from_frame(read_feed(spark, source_dir, COLUMN_SPECS))
     return tables.rebuild_database(spark, db, specs)
 
 
 def full_refresh_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quarantine rejected values, then rebuild a database from the accepted live rows of both feeds."""
     db = new_database(spark, "full_refresh")
     return _full_refresh(spark, source_dir, db)
 
@@ -129,6 +139,7 @@ def guarded_rebuild(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def initial_load_if_absent(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load users from even batches only if the table is new; a second call with odd batches changes nothing."""
     db = new_database(spark, "initial_load")
     live = loads.accepted_live_rows
     accounts = _accounts(spark, source_dir)
@@ -147,12 +158,14 @@ ORG_ADMIN_SCRIPT = [
 
 
 def ordered_table_script(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run the organization and admin table script in a loaded database and return its last result."""
     db = new_database(spark, "table_script")
     _full_refresh(spark, source_dir, db)
     return tables.run_table_script(spark, db, ORG_ADMIN_SCRIPT)
 
 
 def rebuild_from_latest_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuild a database with one row per live account and repository from their latest snapshots."""
     db = new_database(spark, "latest_rebuild")
     specs = specs_from_frame(read_feed(spark, source_dir, COLUMN_SPECS))
     sources = {
@@ -163,11 +176,13 @@ def rebuild_from_latest_state(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def upsert_accounts_into_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge all account batches into users by users_id; 404 winners remove the account."""
     db = new_database(spark, "upsert_users")
     return loads.upsert_accounts(spark, db, _accounts(spark, source_dir))
 
 
 def upsert_repositories_into_repositories(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge all repository batches into repositories by id; 404 winners remove the repository."""
     db = new_database(spark, "upsert_repositories")
     return loads.upsert_repositories(spark, db, _repos(spark, source_dir))
 
@@ -184,48 +199,59 @@ def incremental_batch_load_with_restart(spark: SparkSession, source_dir: str) ->
 
 
 def latest_account_state_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each account's winning accepted snapshot, with fetched_at and record_id; deleted accounts left out."""
     return latest_account_state(_accounts(spark, source_dir))
 
 
 def latest_repository_state_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each repository's winning accepted snapshot, with fetched_at and record_id; deleted ones left out."""
     return latest_repository_state(_repos(spark, source_dir))
 
 
 def account_type_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Live accounts per stored type and admin flag."""
     return reconcile.account_type_breakdown(latest_account_state(_accounts(spark, source_dir)))
 
 
 def repository_owner_unknown(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Live repositories whose owner (name before '/') matches no live account login."""
     return reconcile.repository_owner_unknown(
         latest_repository_state(_repos(spark, source_dir)), latest_account_state(_accounts(spark, source_dir))
     )
 
 
 def login_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each account's login as validity intervals (case and padding ignored)."""
     return history.login_history(_accounts(spark, source_dir))
 
 
 def login_renames(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every login change with the window in which it happened."""
     return history.login_renames(_accounts(spark, source_dir))
 
 
 def repository_renames(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every repository name change with when the new name was first seen."""
     return history.repository_renames(_repos(spark, source_dir))
 
 
 def deleted_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accounts whose latest fetch is 404, with when they were last seen alive and first seen gone."""
     return history.deleted_accounts(_accounts(spark, source_dir))
 
 
 def login_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Logins held by two or more account ids over time."""
     return quality.login_collisions(_accounts(spark, source_dir))
 
 
 def account_identity_components(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clusters of account ids linked through shared logins in snapshots and activity."""
     return graph.account_identity_components(spark, _accounts(spark, source_dir), _activity(spark, source_dir))
 
 
 def rename_chain_resolution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each renamed repository name followed through renames to the last name reached."""
     return graph.resolve_rename_chains(spark, _activity(spark, source_dir))
 
 
@@ -233,30 +259,37 @@ def rename_chain_resolution(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def accounts_from_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """users rows for every activity actor, from its latest event."""
     return act.accounts_from_activity(_activity(spark, source_dir))
 
 
 def repositories_from_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """repositories rows for every activity repository, named as at its latest event."""
     return act.repositories_from_activity(_activity(spark, source_dir))
 
 
 def activity_dedupe(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The activity feed with each event once."""
     return act.dedupe_events(_activity(spark, source_dir))
 
 
 def daily_event_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct events, actors and repositories per UTC day and event type."""
     return act.daily_event_counts(_activity(spark, source_dir))
 
 
 def top_repositories_by_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The twenty repositories with the most distinct events."""
     return act.top_repositories_by_events(_activity(spark, source_dir), 20)
 
 
 def heavy_actor_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Actors behind at least one percent of distinct events, with their exact share."""
     return act.heavy_actor_share(_activity(spark, source_dir), 0.01)
 
 
 def late_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Events delivered more than an hour after they happened."""
     return act.late_events(_activity(spark, source_dir), 3600)
 
 
@@ -270,22 +303,27 @@ def payload_parse_errors(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def activity_lag_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate p50 and p99 delivery lag per event type, exact count and maximum."""
     return act.lag_quantiles(_activity(spark, source_dir))
 
 
 def approx_distinct_actors_per_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """HyperLogLog estimate of distinct actors per day."""
     return act.approx_distinct_actors_per_day(_activity(spark, source_dir))
 
 
 def complete_users_from_all_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every known account once: latest snapshot state, else the activity-derived row."""
     return reconcile.complete_users(_accounts(spark, source_dir), _activity(spark, source_dir))
 
 
 def orphan_activity_repos(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Repositories seen in activity that no repository snapshot has."""
     return reconcile.orphan_activity_repos(_activity(spark, source_dir), _repos(spark, source_dir))
 
 
 def activity_actor_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each actor against the account feed: known or not, and whether logins agree."""
     return reconcile.activity_actor_reconciliation(_activity(spark, source_dir), _accounts(spark, source_dir))
 
 
@@ -293,30 +331,37 @@ def activity_actor_reconciliation(spark: SparkSession, source_dir: str) -> DataF
 
 
 def rejection_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rejected values per target table, column and reason."""
     return quality.rejection_summary(_snapshot_feeds(spark, source_dir))
 
 
 def batch_rejection_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per fetch batch: distinct records and the share holding a rejected value."""
     return quality.batch_rejection_rates(_snapshot_feeds(spark, source_dir))
 
 
 def batch_count_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per fetch batch: declared against delivered records, copies, finished, status."""
     return quality.batch_count_reconciliation(read_feed(spark, source_dir, FETCH_BATCHES), _snapshot_feeds(spark, source_dir))
 
 
 def load_accounting_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per target table: accepted plus rejected rows account for every input row."""
     return quality.load_accounting(_snapshot_feeds(spark, source_dir))
 
 
 def column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per text column of both feeds: nulls, empties, padding, lengths, distinct values."""
     return quality.column_profile(_snapshot_feeds(spark, source_dir))
 
 
 def truncated_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Values that fit only because trailing spaces past 255 characters are cut."""
     return quality.truncated_values(_snapshot_feeds(spark, source_dir))
 
 
 def redelivered_records(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Keys delivered more than once in each feed, with their extra copies."""
     return quality.redelivered_records(
         {
             ACCOUNT_SNAPSHOTS: (_accounts(spark, source_dir), "record_id"),
@@ -327,14 +372,17 @@ def redelivered_records(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def url_login_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Profile links of live account records that do not point at the record's own login."""
     return quality.url_login_mismatch(_accounts(spark, source_dir))
 
 
 def repo_url_name_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Live repository records whose API url does not match the full name."""
     return quality.repo_url_name_mismatch(_repos(spark, source_dir))
 
 
 def schema_drift_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Declared columns missing from each feed and feed columns not declared."""
     specs = {s.name: s for s in specs_from_frame(read_feed(spark, source_dir, COLUMN_SPECS))}
     return quality.schema_drift(
         spark, [(_accounts(spark, source_dir), specs[USERS.name]), (_repos(spark, source_dir), specs[REPOSITORIES.name])]
@@ -342,20 +390,25 @@ def schema_drift_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def late_snapshot_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Snapshot records fetched before their batch started."""
     return quality.late_snapshot_rows(read_feed(spark, source_dir, FETCH_BATCHES), _snapshot_feeds(spark, source_dir))
 
 
 def most_fetched_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten accounts with the most distinct snapshot records."""
     return quality.most_fetched_accounts(_accounts(spark, source_dir), 10)
 
 
 def sampled_rejection_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of account records with a rejected value, estimated from a 10% Bernoulli sample."""
     return quality.sampled_rejection_rate(_accounts(spark, source_dir), 0.1, 7)
 
 
 def approx_login_length_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate p50, p90, p99 login length with exact count and maximum."""
     return quality.login_length_quantiles(_accounts(spark, source_dir))
 
 
 def approx_heavy_actors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Actors behind at least one percent of events, found in one pass with bounded memory."""
     return sketches.approx_heavy_actors(_activity(spark, source_dir), 0.01, 0.001)

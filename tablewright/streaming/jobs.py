@@ -246,25 +246,31 @@ def upsert_latest_accounts_stream(
 
 
 def stream_hourly_event_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hourly event counts per type from the activity feed read as a stream."""
     return hourly_event_counts_stream(spark, feed_path(source_dir, ACTIVITY_LOG), run_dir(spark, "stream_hourly_counts"))
 
 
 def stream_dedupe_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each activity event written once from the feed read as a stream."""
     return dedupe_activity_stream(spark, feed_path(source_dir, ACTIVITY_LOG), run_dir(spark, "stream_dedupe"))
 
 
 def stream_repositories_from_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """repositories rows kept current from the activity feed read as a stream."""
     return repositories_from_activity_stream(spark, feed_path(source_dir, ACTIVITY_LOG), run_dir(spark, "stream_repositories"))
 
 
 def stream_rejection_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Running rejected-value counts per column and reason from the account feed stream."""
     return rejection_counts_stream(spark, feed_path(source_dir, ACCOUNT_SNAPSHOTS), run_dir(spark, "stream_rejections"))
 
 
 def stream_conform_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accepted live account rows appended to users from the feed stream; bad values quarantined."""
     users, _ = conform_accounts_stream(spark, feed_path(source_dir, ACCOUNT_SNAPSHOTS), run_dir(spark, "stream_conform"))
     return users
 
 
 def stream_upsert_latest_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The latest-state users table merged by users_id from the account feed stream."""
     return upsert_latest_accounts_stream(spark, feed_path(source_dir, ACCOUNT_SNAPSHOTS), run_dir(spark, "stream_upsert"))
