@@ -31,14 +31,20 @@ def work_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make sure ``DataFrame.checkpoint`` has a reliable folder; keep one already set."""
-    sc = spark.sparkContext
+def ensure_checkpoint_dir(spark: SparkSession) -> str | None:
+    """Make sure ``DataFrame.checkpoint`` has a reliable folder; keep one already set.
+
+    Sessions without a local SparkContext (Spark Connect) take the folder
+    from the server's own ``spark.checkpoint.dir``.
+    """
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        return None
     current = sc.getCheckpointDir()
     if current:
         return current
-    root = work_root(spark)
-    sc.setCheckpointDir(f"{root}/rdd-checkpoints")
+    sc.setCheckpointDir(f"{work_root(spark)}/rdd-checkpoints")
     return sc.getCheckpointDir()
 
 
