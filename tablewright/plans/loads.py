@@ -176,29 +176,42 @@ def _ensure_batch_tables(spark: SparkSession, db: str) -> None:
     )
 
 
-def _overwrite_partition(spark: SparkSession, db: str, table: str, batch_id: int, rows: DataFrame) -> None:
-    """Replace exactly one batch partition; a replay of the same batch replaces, never doubles."""
+def _overwrite_batches(spark: SparkSession, db: str, table: str, rows: DataFrame) -> None:
+    """Replace the partitions of the batches present in ``rows`` (which end with ``batch_id``).
+
+    Partitions of other batches stay as they are, so replaying a batch
+    replaces its rows and never doubles them.
+    """
     view = f"_batch_rows_{uuid.uuid4().hex[:12]}"
     rows.createOrReplaceTempView(view)
+    key = "spark.sql.sources.partitionOverwriteMode"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, "dynamic")
     try:
         cols = ", ".join(f"`{c}`" for c in rows.columns)
-        spark.sql(
-            f"INSERT OVERWRITE TABLE {qualified(db, table)} PARTITION (batch_id = {int(batch_id)}) SELECT {cols} FROM {view}"
-        )
+        spark.sql(f"INSERT OVERWRITE TABLE {qualified(db, table)} PARTITION (batch_id) SELECT {cols} FROM {view}")
     finally:
+        spark.conf.set(key, previous)
         spark.catalog.dropTempView(view)
 
 
 def incremental_batch_load(
-    spark: SparkSession, db: str, accounts: DataFrame, max_batches: int | None = None
+    spark: SparkSession,
+    db: str,
+    accounts: DataFrame,
+    max_batches: int | None = None,
+    batches_per_step: int = 1,
 ) -> DataFrame:
     """Append account batches to ``db.users`` in ascending batch_id, recording each in a ledger.
 
-    Each batch overwrites only its own partition of the load tables, then
-    appends its ledger row. A run stopped anywhere and started again skips
-    the batches in the ledger and reloads at most the unfinished one, whose
-    partition overwrite replaces any partial rows; so no batch is loaded
-    twice. ``max_batches`` stops after that many new batches. Returns the ledger.
+    Each step loads the next ``batches_per_step`` unrecorded batches: it
+    overwrites only their partitions of the load tables, then appends their
+    ledger rows. A run stopped anywhere and started again skips the batches
+    in the ledger and reloads at most the unfinished step, whose partition
+    overwrite replaces any partial rows; so no batch is loaded twice. One
+    batch per step follows the feed batch by batch; larger steps work off a
+    backlog with the same few jobs per step. ``max_batches`` stops after
+    that many new batches. Returns the ledger.
     """
     _ensure_batch_tables(spark, db)
     done = {r.batch_id for r in spark.table(qualified(db, "load_ledger")).select("batch_id").collect()}
@@ -209,18 +222,36 @@ def incremental_batch_load(
     ]
     if max_batches is not None:
         todo = todo[:max_batches]
-    for b in todo:
-        batch = accounts.where(F.col("batch_id") == F.lit(b))
-        _overwrite_partition(spark, db, "users_by_batch", b, accepted_live_rows(batch, USERS, ACCOUNT_RENAMES))
-        _overwrite_partition(spark, db, "users_rejected_by_batch", b, live_rejections(batch, USERS, ACCOUNT_RENAMES))
-        loaded = spark.table(qualified(db, "users_by_batch")).where(F.col("batch_id") == F.lit(b)).count()
-        counts = batch.agg(
+    step = max(1, batches_per_step)
+    for start in range(0, len(todo), step):
+        ids = todo[start : start + step]
+        rows = accounts.where(F.col("batch_id").isin(ids))
+        _overwrite_batches(
+            spark,
+            db,
+            "users_by_batch",
+            conform_to_schema(rows.where(F.col("http_status") == LIVE), USERS, "drop", ACCOUNT_RENAMES, keep=["batch_id"]),
+        )
+        _overwrite_batches(
+            spark,
+            db,
+            "users_rejected_by_batch",
+            rejected_rows(rows.where(F.col("http_status") == LIVE), USERS, ["record_id", "batch_id"], ACCOUNT_RENAMES).select(
+                "record_id", "column_name", "reason", "raw_value", "batch_id"
+            ),
+        )
+        loaded = (
+            spark.table(qualified(db, "users_by_batch"))
+            .where(F.col("batch_id").isin(ids))
+            .groupBy("batch_id")
+            .agg(F.count("*").alias("loaded_rows"))
+        )
+        source = rows.groupBy("batch_id").agg(
             F.count("*").alias("source_rows"),
-            F.count_if(
-                (F.col("http_status") == LIVE) & has_rejection(batch, USERS, ACCOUNT_RENAMES)
-            ).alias("rejected_rows"),
-        ).first()
-        spark.createDataFrame([(b, counts.source_rows, loaded, counts.rejected_rows)], _LEDGER).write.insertInto(
-            qualified(db, "load_ledger")
+            F.count_if((F.col("http_status") == LIVE) & has_rejection(rows, USERS, ACCOUNT_RENAMES)).alias("rejected_rows"),
+        )
+        ledger = source.join(loaded, "batch_id", "left").select(
+            "batch_id", "source_rows", F.coalesce("loaded_rows", F.lit(0)).cast("long").alias("loaded_rows"), "rejected_rows"
         )
+        ledger.write.insertInto(qualified(db, "load_ledger"))
     return spark.table(qualified(db, "load_ledger"))

@@ -91,6 +91,8 @@ def test_incremental_load_resumes_without_doubling(spark, sf01):
     assert a.count() == expected.count()
     assert a.exceptAll(expected).count() == 0
     assert loads.incremental_batch_load(spark, stopped, accounts).count() == whole.count()
+    stepped = loads.incremental_batch_load(spark, new_database(spark, "t_incr_c"), accounts, batches_per_step=4)
+    assert sorted(stepped.collect()) == sorted(whole.collect())
 
 
 def test_merging_batches_one_by_one_equals_one_merge_and_remerge_changes_nothing(spark, sf01):
