@@ -24,6 +24,11 @@ def event_order() -> F.Column:
     return F.struct("created_at", "event_id")
 
 
+def utc_day(ts) -> F.Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
+
+
 def seconds_between(later, earlier):
     """Exact difference of two timestamps in seconds, as a double."""
     return (F.unix_micros(later) - F.unix_micros(earlier)) / F.lit(1_000_000.0)
@@ -38,7 +43,7 @@ def daily_event_counts(activity: DataFrame) -> DataFrame:
     """(day, event_type, events, actors, repos) with distinct event, actor and repository counts."""
     return (
         activity.select(
-            F.to_date("created_at").alias("day"),
+            utc_day(F.col("created_at")).alias("day"),
             "event_type",
             "event_id",
             F.col("actor.id").alias("actor_id"),
@@ -165,7 +170,7 @@ def lag_quantiles(activity: DataFrame, accuracy: int = 10_000) -> DataFrame:
 def approx_distinct_actors_per_day(activity: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per day, a HyperLogLog++ estimate of distinct non-NULL actors (relative std. error ``rsd``)."""
     return (
-        activity.select(F.to_date("created_at").alias("day"), F.col("actor.id").alias("actor_id"))
+        activity.select(utc_day(F.col("created_at")).alias("day"), F.col("actor.id").alias("actor_id"))
         .groupBy("day")
         .agg(F.approx_count_distinct("actor_id", rsd).cast("double").alias("approx_actors"))
     )
