@@ -7,8 +7,11 @@ named after the batch id is idempotent: a replay replaces, never doubles.
 * :class:`BatchFolderSink` keeps every batch's rows (append semantics).
 * :class:`KeyedLogSink` keeps every batch's *updated rows per key* (the
   output of an ``update``-mode aggregation); the table view is the row of
-  the latest batch per key. It is an append-only log that a periodic
-  compaction (rewrite of :meth:`KeyedLogSink.read`) can fold.
+  the latest batch per key. :meth:`KeyedLogSink.compact` folds the log
+  into a base snapshot ``compacted/upto=<batch id>``; reads then take the
+  newest base plus only the log folders after it (partition pruning), so
+  the cost of a read stops growing with the age of the stream. Nothing is
+  deleted: older folders stay for the operator's retention policy.
 """
 
 from __future__ import annotations
@@ -46,10 +49,41 @@ class KeyedLogSink(BatchFolderSink):
     def __init__(self, path: str, keys: Sequence[str]):
         super().__init__(path)
         self.keys = list(keys)
+        self.base_path = f"{self.path}_compacted"
+
+    def _latest_base(self, spark: SparkSession) -> int | None:
+        """The newest complete base snapshot (one whose write committed)."""
+        try:
+            jvm = spark.sparkContext._jvm
+            conf = spark.sparkContext._jsc.hadoopConfiguration()
+            root = jvm.org.apache.hadoop.fs.Path(self.base_path)
+            fs = root.getFileSystem(conf)
+            if not fs.exists(root):
+                return None
+            ids = []
+            for st in fs.listStatus(root):
+                name = st.getPath().getName()
+                if name.startswith("upto=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+                    ids.append(int(name.split("=", 1)[1]))
+            return max(ids) if ids else None
+        except Exception:
+            return None
 
     def read(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
         """One row per key: the row of the latest batch that updated it."""
-        log = self._log(spark, schema)
         values = [c for c in schema.names if c not in self.keys]
+        log = self._log(spark, schema)
+        upto = self._latest_base(spark)
+        if upto is not None:
+            base = spark.read.schema(schema).parquet(f"{self.base_path}/upto={upto}").withColumn(BATCH_COL, F.lit(upto).cast("long"))
+            log = base.unionByName(log.where(F.col(BATCH_COL) > F.lit(upto)))
         latest = log.groupBy(*self.keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COL)).alias("_v"))
         return latest.select(*self.keys, *[F.col("_v")[v].alias(v) for v in values])
+
+    def compact(self, spark: SparkSession, schema: T.StructType) -> int | None:
+        """Write the current view as a base snapshot; returns the last batch id it covers."""
+        top = self._log(spark, schema).agg(F.max(BATCH_COL)).first()[0]
+        if top is None or top == self._latest_base(spark):
+            return top
+        self.read(spark, schema).write.mode("overwrite").parquet(f"{self.base_path}/upto={top}")
+        return top

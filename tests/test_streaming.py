@@ -86,3 +86,20 @@ def test_activity_streams_restart(spark, sf01):
         .agg(F.countDistinct("event_id").alias("events"))
     )
     same(run_in_two_steps(spark, feed, sj.hourly_event_counts_stream), hourly)
+
+
+def test_compacted_keyed_log_reads_the_same(spark, sf01):
+    from tablewright.streaming.jobs import _STATE_SCHEMA
+    from tablewright.streaming.sinks import KeyedLogSink
+
+    feed = os.path.join(sf01, "account_snapshots.parquet")
+    parts = split_feed(feed, 4)
+    landing = tempfile.mkdtemp(prefix="landing-")
+    out = tempfile.mkdtemp(prefix="stream-out-")
+    landing_with(parts[:2], landing)
+    sj.upsert_latest_accounts_stream(spark, landing, out, max_files_per_trigger=1)
+    sink = KeyedLogSink(f"{out}/users_state", ["users_id"])
+    assert sink.compact(spark, _STATE_SCHEMA) is not None
+    landing_with(parts[2:], landing)
+    got = sj.upsert_latest_accounts_stream(spark, landing, out, max_files_per_trigger=1)
+    same(got, latest_account_state(read_feed(spark, sf01, "account_snapshots")).select(*USERS.names))
