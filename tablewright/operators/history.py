@@ -79,6 +79,21 @@ def _name_rows(repo_snapshots: DataFrame) -> DataFrame:
     ).where(F.col("key").isNotNull())
 
 
+def _type_rows(account_snapshots: DataFrame) -> DataFrame:
+    return account_snapshots.where((F.col("http_status") == 200) & F.col("type").isNotNull()).select(
+        rules.bigint_value(F.col("id")).alias("key"),
+        F.col("fetched_at").alias("ts"),
+        F.col("record_id").alias("rid"),
+        F.lower(F.trim(F.col("type"))).alias("vkey"),
+        F.trim(F.col("type")).alias("vout"),
+    ).where(F.col("key").isNotNull())
+
+
+def account_type_changes(account_snapshots: DataFrame, chunk_seconds: int = 3600) -> DataFrame:
+    """Every change of an account's type (e.g. User to Organization): users_id, old_type, new_type, times."""
+    return _changes(value_runs(_type_rows(account_snapshots), chunk_seconds), "users_id", "old_type", "new_type")
+
+
 def login_history(account_snapshots: DataFrame, chunk_seconds: int = 3600) -> DataFrame:
     """Validity intervals of each account's login: users_id, login, valid_from, valid_to, snapshots."""
     runs = value_runs(_login_rows(account_snapshots), chunk_seconds)

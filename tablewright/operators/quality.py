@@ -344,3 +344,27 @@ def login_length_quantiles(accounts: DataFrame, accuracy: int = 10_000) -> DataF
             F.col("max_chars").cast("int").alias("max_chars"),
         )
     )
+
+
+def fetch_run_durations(fetch_batches: DataFrame, feeds: Mapping[str, DataFrame]) -> DataFrame:
+    """Per fetch run: duration, distinct records delivered and their rate; NULL duration if unfinished."""
+    from tablewright.operators.activity import seconds_between
+
+    parts = [
+        df.groupBy("batch_id").agg(F.countDistinct("record_id").alias("records")).withColumn("kind", F.lit(FEEDS[f][2]))
+        for f, df in feeds.items()
+    ]
+    delivered = parts[0].unionByName(parts[1])
+    secs = seconds_between(F.col("finished_at"), F.col("started_at"))
+    records = F.coalesce(F.col("records"), F.lit(0)).cast("long")
+    return (
+        fetch_batches.select("batch_id", "kind", "started_at", "finished_at")
+        .join(delivered, ["batch_id", "kind"], "left")
+        .select(
+            "batch_id",
+            "kind",
+            secs.alias("run_seconds"),
+            records.alias("records"),
+            F.when(secs > 0, records / secs).alias("records_per_second"),
+        )
+    )

@@ -412,3 +412,13 @@ def approx_login_length_quantiles(spark: SparkSession, source_dir: str) -> DataF
 def approx_heavy_actors(spark: SparkSession, source_dir: str) -> DataFrame:
     """Actors behind at least one percent of events, found in one pass with bounded memory."""
     return sketches.approx_heavy_actors(_activity(spark, source_dir), 0.01, 0.001)
+
+
+def account_type_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every change of an account's declared type over time (trimmed, case ignored)."""
+    return history.account_type_changes(_accounts(spark, source_dir))
+
+
+def fetch_run_durations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per fetch run: duration, distinct records delivered and records per second."""
+    return quality.fetch_run_durations(read_feed(spark, source_dir, FETCH_BATCHES), _snapshot_feeds(spark, source_dir))
