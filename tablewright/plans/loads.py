@@ -66,7 +66,8 @@ def full_refresh_load(
         USERS.name: accepted_live_rows(accounts, USERS, ACCOUNT_RENAMES),
         REPOSITORIES.name: accepted_live_rows(repos, REPOSITORIES, REPO_RENAMES),
     }
-    return rebuild_database(spark, db, list(specs), sources)
+    # Drop-mode conform output holds no rejected value, so the value check is already done.
+    return rebuild_database(spark, db, list(specs), sources, prechecked=sources.keys())
 
 
 # ---------------------------------------------------------------- merges

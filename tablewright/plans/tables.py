@@ -126,15 +126,20 @@ def rebuild_database(
     sources: Mapping[str, DataFrame] | None = None,
     renames: Mapping[str, Mapping[str, str]] | None = None,
     location: str | None = None,
+    prechecked: Iterable[str] = (),
 ) -> DataFrame:
     """Drop ``db`` with every table in it, recreate it with the declared tables and load them.
 
     Every source is checked first: it must belong to a declared table, hold
     no value outside the declared types and not read from ``db`` itself
     (DataFrames are lazy, so it would read files the drop deletes). Only
-    then is anything dropped. An existing database keeps its location.
-    Repeatable, not atomic. Returns ``(table_name, row_count)`` read back.
+    then is anything dropped. Sources named in ``prechecked`` are outputs
+    of :func:`conform_to_schema` in drop mode, which hold no rejected value
+    by construction, so their value scan is skipped. An existing database
+    keeps its location. Repeatable, not atomic. Returns
+    ``(table_name, row_count)`` read back.
     """
+    prechecked = set(prechecked)
     if not db:
         raise ValueError("a database name is required")
     sources = dict(sources or {})
@@ -146,6 +151,8 @@ def rebuild_database(
             raise SourceError(f"source for undeclared table {name}")
         if _reads_from(df, old_location):
             raise SourceError(f"source for table {name} reads from database {db}, which the rebuild drops")
+        if name in prechecked:
+            continue
         try:
             check_source(df, by_name[name], renames.get(name))
         except RejectedValueError as e:
