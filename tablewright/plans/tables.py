@@ -60,9 +60,24 @@ def drop_table(spark: SparkSession, db: str, table: str) -> None:
     spark.sql(f"DROP TABLE IF EXISTS {qualified(db, table)}")
 
 
+def has_declared_types(df: DataFrame, spec: TableSpec) -> bool:
+    """True when ``df`` already holds the declared columns, in order, with their Spark types."""
+    fields = df.schema.fields
+    return len(fields) == len(spec.columns) and all(
+        f.name.lower() == c.name.lower() and f.dataType == c.spark_type for f, c in zip(fields, spec.columns)
+    )
+
+
 def insert_rows(df: DataFrame, db: str, spec: TableSpec, renames: Mapping[str, str] | None = None) -> None:
-    """Append ``df`` to the table after fitting it to the spec (fail mode)."""
-    conform_to_schema(df, spec, on_invalid="fail", renames=renames).write.insertInto(qualified(db, spec.name))
+    """Append ``df`` to the table after fitting it to the spec (fail mode).
+
+    Rows that already carry the declared types go in as they are: BIGINT and
+    BIT(1) are then typed, and Spark's own VARCHAR write check applies the
+    same length rule (trailing spaces beyond the limit are cut, longer
+    values fail the write without echoing them).
+    """
+    rows = df if has_declared_types(df, spec) else conform_to_schema(df, spec, on_invalid="fail", renames=renames)
+    rows.write.insertInto(qualified(db, spec.name))
 
 
 def create_table_if_absent(
