@@ -21,6 +21,7 @@ from tablewright.operators.latest import live_rows, merge_state, snapshot_candid
 from tablewright.plans.tables import (
     create_database,
     create_table_if_absent,
+    insert_rows,
     qualified,
     rebuild_database,
     table_exists,
@@ -123,9 +124,7 @@ def merge_batches(
         current = spark.table(qualified(db, f"{prefix}_v{version}"))
     create_table_if_absent(spark, db, spec)
     if current is not None:
-        conform_to_schema(live_rows(current, spec), spec, on_invalid="fail").write.insertInto(
-            qualified(db, spec.name), overwrite=True
-        )
+        insert_rows(live_rows(current, spec), db, spec, overwrite=True)
     return spark.table(qualified(db, spec.name))
 
 

@@ -68,8 +68,10 @@ def has_declared_types(df: DataFrame, spec: TableSpec) -> bool:
     )
 
 
-def insert_rows(df: DataFrame, db: str, spec: TableSpec, renames: Mapping[str, str] | None = None) -> None:
-    """Append ``df`` to the table after fitting it to the spec (fail mode).
+def insert_rows(
+    df: DataFrame, db: str, spec: TableSpec, renames: Mapping[str, str] | None = None, overwrite: bool = False
+) -> None:
+    """Append ``df`` to the table (or replace its rows) after fitting it to the spec (fail mode).
 
     Rows that already carry the declared types go in as they are: BIGINT and
     BIT(1) are then typed, and Spark's own VARCHAR write check applies the
@@ -77,7 +79,7 @@ def insert_rows(df: DataFrame, db: str, spec: TableSpec, renames: Mapping[str, s
     values fail the write without echoing them).
     """
     rows = df if has_declared_types(df, spec) else conform_to_schema(df, spec, on_invalid="fail", renames=renames)
-    rows.write.insertInto(qualified(db, spec.name))
+    rows.write.insertInto(qualified(db, spec.name), overwrite=overwrite)
 
 
 def create_table_if_absent(
