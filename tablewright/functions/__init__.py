@@ -1,0 +1 @@
+"""Column expressions: the declared value rules and the JSON object check."""
