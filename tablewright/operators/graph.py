@@ -92,14 +92,14 @@ def resolve_rename_chains(spark: SparkSession, activity: DataFrame, max_rounds:
         F.lit(1).alias("hops"),
         F.array(F.col("old_name"), F.col("next_name")).alias("seen"),
     ).checkpoint()
-    finished = None
+    finished = []
     for _ in range(max_rounds):
         if walks.isEmpty():
             break
         step = walks.join(nxt.withColumnRenamed("old_name", "cur"), "cur", "left")
         stop = F.col("next_name").isNull() | F.array_contains(F.col("seen"), F.col("next_name"))
-        ended = step.where(stop).select("name", "cur", "hops")
-        finished = (ended if finished is None else finished.unionByName(ended)).checkpoint()
+        # Each round's ended walks depend only on that round's checkpointed walks.
+        finished.append(step.where(stop).select("name", "cur", "hops").checkpoint())
         walks = (
             step.where(~stop)
             .select(
@@ -112,6 +112,7 @@ def resolve_rename_chains(spark: SparkSession, activity: DataFrame, max_rounds:
         )
     else:
         raise RuntimeError(f"rename chains did not end in {max_rounds} rounds")
-    if finished is None:
-        finished = walks.select("name", "cur", "hops")
-    return finished.select("name", F.col("cur").alias("final_name"), F.col("hops").cast("int").alias("hops"))
+    out = walks.select("name", "cur", "hops")
+    for part in finished:
+        out = out.unionByName(part)
+    return out.select("name", F.col("cur").alias("final_name"), F.col("hops").cast("int").alias("hops"))

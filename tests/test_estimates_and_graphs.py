@@ -116,3 +116,30 @@ def test_rename_chains_match_a_direct_walk(spark):
     )
     got = {r.name: (r.final_name, r.hops) for r in graph.resolve_rename_chains(spark, df).collect()}
     assert got == {"a": ("c", 2), "b": ("a", 2), "c": ("b", 2), "x": ("z", 1)}
+
+
+def test_rename_chains_on_the_feed_match_a_direct_walk(spark, sf01):
+    import json
+
+    act = read_feed(spark, sf01, "activity_log")
+    latest = {}
+    for r in act.where(F.col("event_type") == "renamed").select("event_id", "created_at", "payload").collect():
+        try:
+            o = json.loads(r.payload, parse_constant=float.fromhex)
+        except (TypeError, ValueError):
+            continue
+        if isinstance(o, dict) and isinstance(o.get("old_name"), str) and isinstance(o.get("new_name"), str):
+            key = (r.created_at, r.event_id)
+            if o["old_name"] not in latest or key > latest[o["old_name"]][0]:
+                latest[o["old_name"]] = (key, o["new_name"])
+    nxt = {a: v[1] for a, v in latest.items()}
+    want = {}
+    for a, cur in nxt.items():
+        seen, hops = {a, cur}, 1
+        while cur in nxt and nxt[cur] not in seen:
+            cur = nxt[cur]
+            seen.add(cur)
+            hops += 1
+        want[a] = (cur, hops)
+    got = {r.name: (r.final_name, r.hops) for r in graph.resolve_rename_chains(spark, act).collect()}
+    assert got == want
