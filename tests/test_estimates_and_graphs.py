@@ -118,6 +118,10 @@ def test_rename_chains_match_a_direct_walk(spark):
     assert got == {"a": ("c", 2), "b": ("a", 2), "c": ("b", 2), "x": ("z", 1)}
 
 
+def _refuse(name):
+    raise ValueError(name)
+
+
 def test_rename_chains_on_the_feed_match_a_direct_walk(spark, sf01):
     import json
 
@@ -125,7 +129,7 @@ def test_rename_chains_on_the_feed_match_a_direct_walk(spark, sf01):
     latest = {}
     for r in act.where(F.col("event_type") == "renamed").select("event_id", "created_at", "payload").collect():
         try:
-            o = json.loads(r.payload, parse_constant=float.fromhex)
+            o = json.loads(r.payload, parse_constant=_refuse)
         except (TypeError, ValueError):
             continue
         if isinstance(o, dict) and isinstance(o.get("old_name"), str) and isinstance(o.get("new_name"), str):
