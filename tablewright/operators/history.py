@@ -13,8 +13,8 @@ task. So runs are found in two levels:
    the same value join one run. A key now holds at most one row per chunk
    plus one per change, however many snapshots it has.
 
-Copies of a record share its timestamp and so its chunk; they are counted
-once with ``count_distinct(record_id)`` per chunk run.
+Copies of a record are collapsed first by a map-side partial aggregate, so
+neither a hot key nor a hot group of copies lands whole in one task.
 """
 
 from __future__ import annotations
@@ -35,7 +35,10 @@ def value_runs(rows: DataFrame, chunk_seconds: int = 3600) -> DataFrame:
     Output: key, vout (of the run's first row), first_ts, last_ts, rows (distinct rid),
     ordered within a key by ``seq``.
     """
-    chunked = rows.withColumn("chunk", F.floor(F.unix_micros("ts") / F.lit(chunk_seconds * 1_000_000)))
+    # Copies of a record are identical; collapsing them with a partial
+    # aggregate first means no group of copies reaches one window task.
+    once = rows.groupBy("key", "ts", "rid").agg(F.first("vkey").alias("vkey"), F.first("vout").alias("vout"))
+    chunked = once.withColumn("chunk", F.floor(F.unix_micros("ts") / F.lit(chunk_seconds * 1_000_000)))
     w1 = Window.partitionBy("key", "chunk").orderBy("ts", "rid")
     starts = chunked.withColumn(
         "_start", F.coalesce((F.lag("vkey").over(w1) != F.col("vkey")).cast("int"), F.lit(1))
@@ -45,7 +48,7 @@ def value_runs(rows: DataFrame, chunk_seconds: int = 3600) -> DataFrame:
         F.min_by("vout", _order()).alias("vout"),
         F.min(_order()).alias("first"),
         F.max(_order()).alias("last"),
-        F.count_distinct("rid").alias("_rows"),
+        F.count("*").alias("_rows"),
     )
     w2 = Window.partitionBy("key").orderBy("first")
     stitched = chunk_runs.withColumn(

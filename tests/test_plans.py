@@ -30,7 +30,7 @@ def test_latest_by_key_combines_before_the_shuffle(spark):
     assert df.where(F.col("k") == 7).first().v == str(29_997 % 11)
 
 
-def test_history_shuffles_by_key_and_time_chunk_first(spark):
+def test_history_collapses_copies_then_orders_by_key_and_time_chunk(spark):
     rows = skewed(spark).select(
         F.col("k").alias("key"),
         F.timestamp_seconds(F.col("ts") * 60).alias("ts"),
@@ -39,5 +39,7 @@ def test_history_shuffles_by_key_and_time_chunk_first(spark):
         F.col("v").alias("vout"),
     )
     text = plan_of(history.value_runs(rows, 3600))
-    first = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", text)
-    assert any("chunk" in e and "key" in e for e in first), first
+    # Raw rows are ordered per (key, chunk); only the few chunk runs are shuffled by key alone.
+    exchanges = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", text)
+    assert any("chunk" in e and "key" in e for e in exchanges), exchanges
+    assert re.search(r"Aggregate\(keys?=\[key#\d+L?, ts#\d+, rid#\d+L?\], functions=\[partial_first", text), text
