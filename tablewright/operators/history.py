@@ -146,9 +146,11 @@ def deleted_accounts(account_snapshots: DataFrame) -> DataFrame:
         F.max(F.when(F.col("http_status") == 200, F.col("fetched_at"))).alias("last_ok_at"),
     )
     deleted = status.where(F.col("last_status") == 404).select("users_id", "last_ok_at")
+    # 404 fetch times per account, copies collapsed map-side before the join;
+    # a hot account's times still spread over tasks by AQE's skew-join split.
+    gone_times = rows.where(F.col("http_status") == 404).select("users_id", "fetched_at").distinct()
     gone = (
-        rows.where(F.col("http_status") == 404)
-        .join(deleted, "users_id")
+        gone_times.join(deleted, "users_id")
         .where(F.col("last_ok_at").isNull() | (F.col("fetched_at") > F.col("last_ok_at")))
         .groupBy("users_id")
         .agg(F.min("fetched_at").alias("first_gone_at"))
