@@ -106,3 +106,15 @@ def test_merging_batches_one_by_one_equals_one_merge_and_remerge_changes_nothing
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     again = loads.merge_batches(spark, db, USERS, "users_id", cands, ids[2:3])
     assert again.exceptAll(a).count() == 0 and a.exceptAll(again).count() == 0
+
+
+def test_script_returns_last_result_and_restores_database_on_success(spark):
+    db = new_database(spark, "t_script_ok")
+    before = spark.catalog.currentDatabase()
+    out = tables.run_table_script(
+        spark, db, ["CREATE TABLE a (x INT) USING parquet", "INSERT INTO a VALUES (1), (1)", "  ", None, "SELECT * FROM a"]
+    )
+    assert spark.catalog.currentDatabase() == before
+    assert [r.x for r in out.collect()] == [1, 1]
+    with pytest.raises(tables.ScriptError, match="no statement"):
+        tables.run_table_script(spark, db, ["", "   "])
