@@ -9,6 +9,8 @@ create tables do so in a fresh database under the session's work root (see
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +32,8 @@ from tablewright.sources.feeds import (
 from tablewright.specs import REPOSITORIES, USERS, specs_from_frame
 from tablewright.workspace import fresh_database_name, run_dir
 
+log = logging.getLogger(__name__)
+
 
 def _accounts(spark, d):
     return read_feed(spark, d, ACCOUNT_SNAPSHOTS)
@@ -133,8 +137,8 @@ def guarded_rebuild(spark: SparkSession, source_dir: str) -> DataFrame:
     raw = _accounts(spark, source_dir).where(F.col("http_status") == 200)
     try:
         tables.rebuild_database(spark, db, specs, {USERS.name: raw}, renames={USERS.name: ACCOUNT_RENAMES})
-    except tables.SourceError:
-        pass
+    except tables.SourceError as refused:
+        log.warning("rebuild of %s refused, database left as it was: %s", db, refused)
     return tables.table_row_counts(spark, db)
 
 
