@@ -27,37 +27,51 @@ def identity_edges(account_snapshots: DataFrame, activity: DataFrame) -> DataFra
     return snaps.where(F.col("account_id").isNotNull()).unionByName(acts).distinct()
 
 
-def connected_components(spark: SparkSession, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
-    """Clusters of a bipartite (account_id, login_key) graph by min-label propagation.
+def linked_groups(links: DataFrame) -> DataFrame:
+    """Connected groups of a graph given as pairs (`a`, `b`): each node's `node` and smallest `member`.
 
-    Each round gives every login key the smallest label of its accounts, then
-    every account the smallest label of its keys. Labels only decrease, so
-    the loop ends when a round changes none. Output: account_id, cluster_id
-    (smallest account id of the cluster), cluster_size.
+    Alternates two steps until every node points straight at the smallest member of its group. First
+    each node passes its smallest neighbour to the larger ones, then to the smaller ones and itself.
+    The number of rounds grows with the logarithm of the longest path, and each round's pairs are no
+    more than the links. Nodes with no link to another node are left out; NULLs link nothing.
     """
-    ensure_checkpoint_dir(spark)
-    edges = edges.checkpoint()
-    labels = edges.select("account_id").distinct().withColumn("label", F.col("account_id")).checkpoint()
-    for _ in range(max_rounds):
-        key_label = edges.join(labels, "account_id").groupBy("login_key").agg(F.min("label").alias("klabel"))
-        new = (
-            edges.join(key_label, "login_key")
-            .groupBy("account_id")
-            .agg(F.min("klabel").alias("label"))
-            .checkpoint()
-        )
-        changed = new.join(labels.withColumnRenamed("label", "old"), "account_id").where(F.col("label") < F.col("old"))
-        labels = new
-        if changed.isEmpty():
-            break
-    else:
-        raise RuntimeError(f"identity clusters did not settle in {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count("*").alias("cluster_size"))
-    return labels.join(sizes, "label").select("account_id", F.col("label").alias("cluster_id"), "cluster_size")
+    ensure_checkpoint_dir(links.sparkSession)
+    a, b = F.col("a"), F.col("b")
+    pairs = links.where(a != b).select(F.greatest(a, b).alias("node"), F.least(a, b).alias("parent")).distinct().checkpoint()
+    while not _is_settled(pairs):
+        both = pairs.union(pairs.select("parent", "node"))
+        lowest = both.groupBy("node").agg(F.least(F.min("parent"), F.col("node")).alias("lowest"))
+        up = both.join(lowest, "node").where("parent > node").select(F.col("parent").alias("node"), F.col("lowest").alias("parent")).distinct()
+        lowest = up.groupBy("node").agg(F.min("parent").alias("lowest"))
+        down = up.join(lowest, "node")
+        moved = down.where("parent <> lowest").select(F.col("parent").alias("node"), "lowest")
+        pairs = moved.union(lowest).distinct().toDF("node", "parent").checkpoint()
+    return pairs.select("node", F.col("parent").alias("member")).union(pairs.select("parent", "parent").distinct())
+
+
+def _is_settled(pairs: DataFrame) -> bool:
+    """Whether every node has one parent and no parent has a parent."""
+    ends = pairs.select("node", F.lit(1).alias("up"), F.lit(0).alias("down")).union(pairs.select("parent", F.lit(0), F.lit(1)))
+    return ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down")).where("up > 1 or up = 1 and down = 1").isEmpty()
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Clusters of ids that share keys, through any number of steps, from edges (`id`, `key`).
+
+    Output: id, cluster_id (the smallest id of the cluster), cluster_size.
+    """
+    ensure_checkpoint_dir(edges.sparkSession)
+    edges = edges.distinct().checkpoint()
+    lowest = edges.groupBy("key").agg(F.min("id").alias("b"))
+    groups = linked_groups(edges.join(lowest, "key").select(F.col("id").alias("a"), "b")).withColumnRenamed("node", "id")
+    labels = edges.select("id").distinct().join(groups, "id", "left").select("id", F.coalesce("member", "id").alias("cluster_id"))
+    sizes = labels.groupBy("cluster_id").agg(F.count("*").alias("cluster_size"))
+    return labels.join(sizes, "cluster_id").select("id", "cluster_id", "cluster_size")
 
 
 def account_identity_components(spark: SparkSession, account_snapshots: DataFrame, activity: DataFrame) -> DataFrame:
-    return connected_components(spark, identity_edges(account_snapshots, activity))
+    edges = identity_edges(account_snapshots, activity).toDF("id", "key")
+    return connected_components(edges).withColumnRenamed("id", "account_id")
 
 
 def rename_edges(activity: DataFrame) -> DataFrame:
