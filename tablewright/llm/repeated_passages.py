@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from tablewright.llm.hashing import BYTE_VALUES, mixed, powers, prefix_hashes, substring_hashes, text_chunks
 from tablewright.llm.tables import read_table, written
 
+ROWS_AT_ONCE = 2_000
 GROUP_ROWS = 20_000  # anchors in one group; larger groups are divided by more of their bytes
 PLACES = "key long, row long, at int, low int, high int, around binary"
 
@@ -43,7 +44,8 @@ def anchors_of(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.nd
         span *= 2
     lowest = np.minimum(lowest[:n], lowest[width - span : width - span + n])
     inside = np.repeat(bounds[1:], np.diff(bounds))[:n] - np.arange(n) >= length
-    places = np.unique((lowest & ((np.uint64(1) << bits) - np.uint64(1)))[inside].astype(np.int64))
+    places = (lowest[inside] & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
+    places = places[np.diff(places, prepend=-1) != 0]  # they never go back
     return places, hashes[places]
 
 
@@ -83,11 +85,11 @@ def suffix_order(data: np.ndarray, prefix: np.ndarray, start: int) -> np.ndarray
     return order
 
 
-def repeated_places(around: np.ndarray, low: np.ndarray, high: np.ndarray, left: np.ndarray, right: np.ndarray, length: int) -> np.ndarray:
+def repeated_places(around: np.ndarray, low: np.ndarray, high: np.ndarray, length: int) -> np.ndarray:
     """For rows of bytes around anchors, which strings of `length` bytes occur in two rows.
 
     Column j of the result is the string that begins j bytes before the anchor. Only those from `low`
-    to `high` count, and only within `left` bytes before and `right` bytes after the anchor's start.
+    to `high` count.
     """
     n, centre = len(around), length - length // 2
     prefix = np.zeros((n, around.shape[1] + 1), np.uint64)
@@ -98,7 +100,7 @@ def repeated_places(around: np.ndarray, low: np.ndarray, high: np.ndarray, left:
         start = centre - j
         if j:
             order = order[np.argsort(around[order, start], kind="stable")]
-        rows = order[(j >= low[order]) & (j <= high[order]) & (j <= left[order]) & (length - j <= right[order])]
+        rows = order[(j >= low[order]) & (j <= high[order])]
         hashes = prefix[rows, start + length] - prefix[rows, start]
         same = np.flatnonzero(hashes[1:] == hashes[:-1])
         same = same[(around[rows[same], start : start + length] == around[rows[same + 1], start : start + length]).all(axis=1)]
@@ -168,16 +170,41 @@ def repeated_runs(docs: DataFrame, length: int) -> DataFrame:
             yield covered(rest)
 
     def covered(table: pa.Table) -> pa.RecordBatch:
+        """Runs covered by repeated strings, from whole groups of anchors."""
         packed = np.frombuffer(b"".join(table.column("around").to_pylist()), np.uint8).reshape(len(table), -1)
         left, right = (packed[:, i : i + 2].copy().view("<u2")[:, 0].astype(int) for i in (0, 2))
-        found = repeated_places(packed[:, 4:], table.column("low").to_numpy(), table.column("high").to_numpy(), left, right, length)
-        anchor, back = np.nonzero(found)
-        rows, starts = table.column("row").to_numpy()[anchor], table.column("at").to_numpy()[anchor] - back
+        key, row, at, low, high = (table.column(c).to_numpy() for c in ("key", "row", "at", "low", "high"))
+        low, high = np.maximum(low, length - right), np.minimum(high, left)  # strings inside the text
+        whole = (BYTE_VALUES[packed] * powers(packed.shape[1])[0][: packed.shape[1]]).sum(axis=1, dtype=np.uint64)
+
+        # Where two rows agree in all bytes, so do all their strings. Others are compared, one row of each kind.
+        order = np.lexsort((whole, key))
+        new = np.concatenate([[True], (key[order][1:] != key[order][:-1]) | (whole[order][1:] != whole[order][:-1])])
+        kinds = np.flatnonzero(new)
+        times = np.diff(kinds, append=len(order))
+        alike = order[np.repeat(times > 1, times)]
+        starts, stops, rows = [at[alike] - high[alike]], [at[alike] - low[alike] + length], [row[alike]]
+
+        first = order[kinds]
+        group = np.flatnonzero(np.diff(key[first], prepend=key[first[0]] - 1))
+        several = np.repeat(np.diff(group, append=len(first)) > 1, np.diff(group, append=len(first)))
+        first, single = first[several], (times == 1)[several]
+        group = np.flatnonzero(np.diff(key[first], prepend=key[first[0]] - 1)) if len(first) else group[:0]
+        cuts = group[np.unique(np.searchsorted(group, np.arange(0, len(first), ROWS_AT_ONCE)).clip(max=len(group) - 1))] if len(first) else group
+        for a, b in zip(cuts, np.append(cuts[1:], len(first))):
+            part = first[a:b]
+            found = repeated_places(packed[part, 4:], low[part], high[part], length) & single[a:b, None]
+            anchor, back = np.nonzero(found)
+            rows.append(row[part][anchor])
+            starts.append(at[part][anchor] - back)
+            stops.append(starts[-1] + length)
+        rows, starts, stops = map(np.concatenate, (rows, starts, stops))
         order = np.lexsort((starts, rows))
-        rows, starts = rows[order], starts[order]
-        new = np.flatnonzero(np.concatenate([[True], (rows[1:] != rows[:-1]) | (starts[1:] > starts[:-1] + 1)])) if len(rows) else np.zeros(0, int)
-        stops = starts[np.append(new[1:], len(rows)) - 1] + length if len(rows) else starts
-        return pa.RecordBatch.from_arrays([pa.array(rows[new]), pa.array(starts[new].astype(np.int32)), pa.array(stops.astype(np.int32))], ["row", "start", "stop"])
+        order = order[stops[order] - starts[order] >= length]  # shorter: no string fits into the text
+        rows, starts, stops = rows[order], starts[order], stops[order]
+        new = np.flatnonzero(np.concatenate([[True], (rows[1:] != rows[:-1]) | (starts[1:] > stops[:-1])])) if len(rows) else order
+        reach = np.maximum.reduceat(stops, new) if len(rows) else stops
+        return pa.RecordBatch.from_arrays([pa.array(rows[new]), pa.array(starts[new].astype(np.int32)), pa.array(reach.astype(np.int32))], ["row", "start", "stop"])
 
     found = written(docs.mapInArrow(grams, "row long, gram long, times int"), "repeated_passages")
     twice = found.groupBy("gram").agg(F.sum("times").alias("times")).where("times > 1").select("gram")
