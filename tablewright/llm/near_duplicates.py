@@ -40,7 +40,7 @@ def shingle_sets(data: np.ndarray, bounds: np.ndarray, size: int) -> Iterator[np
     starts, stops, first = words_of(data, bounds, NOT_BLANK)
     words = mixed(substring_hashes(prefix_hashes(data), starts, stops))
     runs = np.zeros(len(words), np.uint64)
-    for i in range(size):
+    for i in range(min(size, len(words))):
         runs[: len(words) - i] += mixed(words[i:], i + 1)
     runs = mixed(runs)
     for a, b in zip(first[:-1].tolist(), first[1:].tolist()):

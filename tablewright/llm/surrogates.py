@@ -53,7 +53,9 @@ def surrogate(kind: Column, core: Column, attempt: Column, key: str) -> Column:
     for group, names in GIVEN.items():
         parts = [chosen(SYLLABLES[group.split()[0]], at_digest(digest, i)) for i in (1, 2, 3, 4)]
         name = F.when(kind == group, F.concat(chosen(names, at_digest(digest, 0)), F.lit(" "), F.initcap(F.concat(*parts)))).otherwise(name)
-    return F.when(kind == "address", octets).when(kind.isin("email", "number"), reshaped).otherwise(name)
+    # Addresses lie in a reserved domain, each at a host of its own, so that short ones stay distinct too.
+    email = F.concat(F.substring_index(reshaped, "@", 1), F.lit("@m"), F.substring(digest, 49, 8), F.lit(".example.net"))
+    return F.when(kind == "address", octets).when(kind == "email", email).when(kind == "number", reshaped).otherwise(name)
 
 
 def entities(text: Column) -> Column:
@@ -95,7 +97,7 @@ def distinct_surrogates(found: DataFrame, key: str) -> DataFrame:
 
 
 def in_format(mention: Column, kind: Column, replacement: Column) -> Column:
-    """A replacement written like the mention: digits in the same places, addresses at a reserved domain."""
+    """A replacement written like the mention, with a number's digits in the same places."""
     placed = F.aggregate(
         F.split(mention, ""),
         F.struct(F.lit(0).alias("used"), F.lit("").alias("text")),
@@ -103,7 +105,7 @@ def in_format(mention: Column, kind: Column, replacement: Column) -> Column:
         .otherwise(F.struct(acc["used"].alias("used"), F.concat(acc["text"], c).alias("text"))),
         lambda acc: acc["text"],
     )
-    return F.when(kind == "email", F.concat(F.substring_index(replacement, "@", 1), F.lit("@example.net"))).when(kind == "number", placed).otherwise(replacement)
+    return F.when(kind == "number", placed).otherwise(replacement)
 
 
 def replace_personal(docs: DataFrame, key: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
