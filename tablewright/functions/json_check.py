@@ -5,13 +5,14 @@ single quotes and ``NaN``; ``parse_json`` is strict about tokens but stops
 after the first value and refuses duplicate keys, which RFC 8259 permits.
 So the check runs in two tiers:
 
-1. JVM side, for every row: wrap the text in ``[`` ``]`` and parse it as a
-   variant. It is valid when that gives an array of exactly one object; the
-   wrapping makes trailing content after the object a parse error.
-2. Python side, only for the rare rows the variant parser refused but the
-   lenient parser read as one value (duplicate keys, single quotes, raw
-   control characters): a vectorised pandas UDF runs ``json.loads`` with
-   NaN and Infinity refused.
+1. JVM side, for every row: parse the text as a variant inside ``[`` ``]``
+   and as a value inside ``{`` ``}``. It is valid when both succeed and the
+   array holds exactly one object. Text after the object, even a closing
+   bracket of either kind, fails one of the two.
+2. Python side, only for the rows that tier 1 refused (besides malformed
+   texts, those with repeated keys, very long numbers or keys, or deep
+   nesting): a vectorised pandas UDF runs ``json.loads`` with NaN and
+   Infinity refused and numbers left as text.
 """
 
 from __future__ import annotations
@@ -36,21 +37,17 @@ def strict_object(text: Column) -> Column:
         v.isNotNull()
         & (F.json_array_length(_wrapped(text)) == 1)
         & F.schema_of_variant(F.variant_get(v, "$[0]", "variant")).startswith("OBJECT")
+        & F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull()
     )
 
 
-def lenient_single_value(text: Column) -> Column:
-    """True when the lenient parser sees a single value; such rows need the exact check."""
-    return F.coalesce(F.json_array_length(_wrapped(text)) == 1, F.lit(False))
-
-
 def _refuse_constant(name: str):
     raise ValueError(name)
 
 
 def _is_object(s: str) -> bool:
     try:
-        return isinstance(json.loads(s, parse_constant=_refuse_constant), dict)
+        return isinstance(json.loads(s, parse_constant=_refuse_constant, parse_int=str, parse_float=str), dict)
     except (ValueError, RecursionError):
         return False
 
@@ -64,13 +61,12 @@ def with_object_flag(df: DataFrame, text_col: str, flag: str) -> DataFrame:
     """Add boolean ``flag``: the text is exactly one JSON object. NULL text gives NULL.
 
     One scan: the JVM verdict stands for every row it accepts; the Python
-    check receives the text only of rows the lenient parser reads as one
-    value but the variant parser refused, and NULL for all others.
+    check receives the text only of rows that it refused, and NULL for all others.
     """
     text = F.col(text_col)
     strict = F.coalesce(strict_object(text), F.lit(False))
     tagged = df.withColumn("_strict", strict).withColumn(
-        "_doubt", text.isNotNull() & ~F.col("_strict") & lenient_single_value(text)
+        "_doubt", text.isNotNull() & ~F.col("_strict")
     )
     exact = exact_object(F.when(F.col("_doubt"), text))
     return tagged.withColumn(
@@ -87,7 +83,5 @@ def not_an_object(df: DataFrame, text_col: str) -> DataFrame:
     """
     text = F.col(text_col)
     refused = df.where(text.isNull() | ~F.coalesce(strict_object(text), F.lit(False)))
-    doubt = text.isNotNull() & lenient_single_value(text)
-    exact = exact_object.asNondeterministic()(F.when(doubt, text))
-    checked = refused.withColumn("_exact", F.coalesce(F.when(doubt, exact), F.lit(False)))
+    checked = refused.withColumn("_exact", F.coalesce(exact_object.asNondeterministic()(text), F.lit(False)))
     return checked.where(text.isNull() | ~F.col("_exact")).drop("_exact")

@@ -28,8 +28,8 @@ TOO_LONG = "too_long"
 NOT_BIGINT = "not_bigint"
 NOT_BIT = "not_bit"
 
-# Digits only, no exponent, hex, underscores or fractions.
-_BIGINT_PATTERN = "^[+-]?[0-9]+$"
+# Digits only, up to the very end: no line break, exponent, hex, underscores or fractions.
+_BIGINT_PATTERN = r"\A[+-]?[0-9]+\z"
 # The four accepted spellings of a one-bit flag, after trim and lower-case.
 _BIT_TRUE = ["1", "true"]
 _BIT_VALUES = ["0", "1", "false", "true"]

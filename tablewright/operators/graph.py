@@ -90,7 +90,7 @@ def rename_edges(activity: DataFrame) -> DataFrame:
     return typed.groupBy("old_name").agg(F.max_by("new_name", F.struct("created_at", "event_id")).alias("next_name"))
 
 
-def resolve_rename_chains(spark: SparkSession, activity: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def resolve_rename_chains(spark: SparkSession, activity: DataFrame) -> DataFrame:
     """Follow renames from every old name to the last name reached: name, final_name, hops.
 
     The first edge is always followed. Walks then advance one edge per round,
@@ -107,9 +107,7 @@ def resolve_rename_chains(spark: SparkSession, activity: DataFrame, max_rounds:
         F.array(F.col("old_name"), F.col("next_name")).alias("seen"),
     ).checkpoint()
     finished = []
-    for _ in range(max_rounds):
-        if walks.isEmpty():
-            break
+    while not walks.isEmpty():
         step = walks.join(nxt.withColumnRenamed("old_name", "cur"), "cur", "left")
         stop = F.col("next_name").isNull() | F.array_contains(F.col("seen"), F.col("next_name"))
         # Each round's ended walks depend only on that round's checkpointed walks.
@@ -124,8 +122,6 @@ def resolve_rename_chains(spark: SparkSession, activity: DataFrame, max_rounds:
             )
             .checkpoint()
         )
-    else:
-        raise RuntimeError(f"rename chains did not end in {max_rounds} rounds")
     out = walks.select("name", "cur", "hops")
     for part in finished:
         out = out.unionByName(part)

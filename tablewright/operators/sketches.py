@@ -1,69 +1,24 @@
-"""One-pass heavy hitters: the actors behind at least a given share of events.
-
-Each partition de-duplicates its events by event_id, counts its actors and
-keeps only the actors above ``tolerance / 2`` of the partition's events,
-with their exact partition counts. An actor left out of a partition occurs
-there at most ``n_p * tolerance / 2`` times, so summed over partitions its
-count is under-estimated by at most ``N * tolerance / 2``. A partition keeps
-at most ``2 / tolerance`` actors and, for skewed feeds, only its few heavy
-ones, so the summaries that reach the single small aggregation stay tiny
-however many partitions the feed has. Memory per task is bounded by the
-partition, never by a key.
-
-Reporting estimates of at least ``min_share - tolerance / 2`` therefore
-reports every actor at or above ``min_share``. Redelivered copies that land
-in different partitions are counted twice in both the actor's count and
-the total, which moves a share only by the copy rate's deviation.
-"""
+"""Heavy hitters: the actors behind at least a given share of events."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tablewright.workspace import ensure_checkpoint_dir
 
-_SUMMARY = T.StructType(
-    [
-        T.StructField("actor_id", T.LongType()),
-        T.StructField("events", T.LongType()),
-        T.StructField("is_total", T.BooleanType()),
-    ]
-)
-
-
-def _summaries(tolerance: float):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        frames = [b for b in batches]
-        if not frames:
-            return
-        part = pd.concat(frames, ignore_index=True).drop_duplicates("event_id")
-        total = len(part)
-        counts = part["actor_id"].dropna().astype("int64").value_counts()
-        top = counts[counts > total * tolerance / 2]
-        yield pd.DataFrame(
-            {
-                "actor_id": pd.array(list(top.index) + [None], dtype="Int64"),
-                "events": list(top.values.astype("int64")) + [total],
-                "is_total": [False] * len(top) + [True],
-            }
-        )
-
-    return summarize
 
+def approx_heavy_actors(activity: DataFrame, min_share: float = 0.01) -> DataFrame:
+    """Actors with a share of at least ``min_share`` of all events: actor_id, approx_share.
 
-def approx_heavy_actors(activity: DataFrame, min_share: float = 0.01, tolerance: float = 0.001) -> DataFrame:
-    """Actors with an estimated share of at least ``min_share``: actor_id, approx_share."""
-    summary = activity.select("event_id", F.col("actor.id").alias("actor_id")).mapInPandas(_summaries(tolerance), _SUMMARY)
-    # The merged summaries are small; checkpointing them makes the feed scan happen once.
+    Copies of an event are removed across the whole feed, wherever they were
+    delivered. Counting then sums up within each task before the shuffle, so
+    an actor behind a third of all events costs no more than any other. The
+    total, events without an actor included, comes from the same counts.
+    """
     ensure_checkpoint_dir(activity.sparkSession)
-    merged = summary.groupBy("actor_id", "is_total").agg(F.sum("events").alias("events")).checkpoint()
-    total = merged.where(F.col("is_total")).agg(F.sum("events")).scalar()
+    events = activity.groupBy("event_id").agg(F.first("actor.id").alias("actor_id"))
+    counts = events.groupBy("actor_id").agg(F.count("*").alias("events")).checkpoint()
+    total = counts.agg(F.sum("events")).scalar()
     share = F.col("events") / total
-    return merged.where(~F.col("is_total") & (share >= F.lit(min_share - tolerance / 2))).select(
-        "actor_id", share.cast("double").alias("approx_share")
-    )
+    return counts.where(F.col("actor_id").isNotNull() & (share >= min_share)).select("actor_id", share.cast("double").alias("approx_share"))

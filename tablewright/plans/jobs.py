@@ -24,9 +24,11 @@ from tablewright.sources.feeds import (
     ACCOUNT_SNAPSHOTS,
     ACTIVITY_LOG,
     COLUMN_SPECS,
+    FEED_TARGET,
     FETCH_BATCHES,
     REPO_RENAMES,
     REPO_SNAPSHOTS,
+    delivered_columns,
     read_feed,
 )
 from tablewright.specs import REPOSITORIES, USERS, specs_from_frame
@@ -135,8 +137,11 @@ def guarded_rebuild(spark: SparkSession, source_dir: str) -> DataFrame:
     _full_refresh(spark, source_dir, db)
     specs = specs_from_frame(read_feed(spark, source_dir, COLUMN_SPECS))
     raw = _accounts(spark, source_dir).where(F.col("http_status") == 200)
+    repositories = loads.accepted_live_rows(_repos(spark, source_dir), REPOSITORIES, REPO_RENAMES)
     try:
-        tables.rebuild_database(spark, db, specs, {USERS.name: raw}, renames={USERS.name: ACCOUNT_RENAMES})
+        tables.rebuild_database(
+            spark, db, specs, {USERS.name: raw, REPOSITORIES.name: repositories}, renames={USERS.name: ACCOUNT_RENAMES}
+        )
     except tables.SourceError as refused:
         log.warning("rebuild of %s refused, database left as it was: %s", db, refused)
     return tables.table_row_counts(spark, db)
@@ -389,7 +394,7 @@ def schema_drift_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Declared columns missing from each feed and feed columns not declared."""
     specs = {s.name: s for s in specs_from_frame(read_feed(spark, source_dir, COLUMN_SPECS))}
     return quality.schema_drift(
-        spark, [(_accounts(spark, source_dir), specs[USERS.name]), (_repos(spark, source_dir), specs[REPOSITORIES.name])]
+        spark, [(delivered_columns(spark, source_dir, feed), specs[target]) for feed, target in FEED_TARGET.items()]
     )
 
 
@@ -414,8 +419,8 @@ def approx_login_length_quantiles(spark: SparkSession, source_dir: str) -> DataF
 
 
 def approx_heavy_actors(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Actors behind at least one percent of events, found in one pass with bounded memory."""
-    return sketches.approx_heavy_actors(_activity(spark, source_dir), 0.01, 0.001)
+    """Actors behind at least one percent of events, each event counted once."""
+    return sketches.approx_heavy_actors(_activity(spark, source_dir), 0.01)
 
 
 def account_type_changes(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -184,7 +184,8 @@ def rebuild_database(
 def run_table_script(spark: SparkSession, db: str, statements: Iterable[str]) -> DataFrame:
     """Run SQL statements in order inside ``db`` and return the last one's result.
 
-    Blank statements are skipped. The first failing statement stops the
+    Blank statements are skipped. A query before the last statement runs in full, so that a check
+    between two steps takes effect, and its rows are dropped. The first failing statement stops the
     script with a :class:`ScriptError` naming its position (from 1) and
     keeping the cause; earlier statements stay applied. The caller's
     current database is restored in every case.
@@ -193,11 +194,12 @@ def run_table_script(spark: SparkSession, db: str, statements: Iterable[str]) ->
     result = None
     try:
         spark.catalog.setCurrentDatabase(db)
-        for position, stmt in enumerate(statements, start=1):
-            if stmt is None or not stmt.strip():
-                continue
+        numbered = [(i, s) for i, s in enumerate(statements, start=1) if s is not None and s.strip()]
+        for position, stmt in numbered:
             try:
                 result = spark.sql(stmt)
+                if position != numbered[-1][0] and result.columns:
+                    result.write.format("noop").mode("overwrite").save()
             except Exception as e:
                 raise ScriptError(f"statement {position} failed: {type(e).__name__}") from e
     finally:

@@ -110,6 +110,11 @@ def read_feed(spark: SparkSession, source_dir: str, feed: str) -> DataFrame:
     return spark.read.schema(FEED_SCHEMAS[feed]).parquet(feed_path(source_dir, feed))
 
 
+def delivered_columns(spark: SparkSession, source_dir: str, feed: str) -> DataFrame:
+    """A feed with the columns that its files hold, whatever is declared. Only the schema is read."""
+    return spark.read.option("mergeSchema", "true").parquet(feed_path(source_dir, feed))
+
+
 def _is_file(spark: SparkSession, path: str) -> bool:
     """True when ``path`` is a single file on the session's file system."""
     try:

@@ -32,7 +32,7 @@ from tablewright.sources.feeds import (
     stream_feed,
 )
 from tablewright.specs import USERS
-from tablewright.streaming.sinks import BatchFolderSink, KeyedLogSink
+from tablewright.streaming.sinks import BatchFolderSink, KeyedLogSink, OnceSink
 from tablewright.workspace import run_dir
 
 # Events reach the feed up to three days after they happen; the allowed
@@ -94,20 +94,16 @@ def hourly_event_counts_stream(
 
 
 def dedupe_activity_stream(
-    spark: SparkSession, source: str, out_dir: str, lateness: str = DEFAULT_LATENESS, max_files_per_trigger: int | None = None
+    spark: SparkSession, source: str, out_dir: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Write each event once, dropping redelivered copies.
 
-    Copies of an event carry the same ``received_at``, and the feed arrives in
-    ``received_at`` order, so event ids need to be remembered only for the
-    ``lateness`` window of delivery time.
+    Copies of an event carry the same ``received_at``. A batch is compared
+    with what earlier ones wrote for its days, so files that arrive long
+    after newer ones are kept in full and no event ids are held in memory.
     """
-    events = (
-        stream_feed(spark, source, ACTIVITY_LOG, max_files_per_trigger)
-        .withWatermark("received_at", lateness)
-        .dropDuplicatesWithinWatermark(["event_id"])
-    )
-    sink = BatchFolderSink(f"{out_dir}/events")
+    events = stream_feed(spark, source, ACTIVITY_LOG, max_files_per_trigger)
+    sink = OnceSink(f"{out_dir}/events", "event_id", "received_at")
     _run(events, f"{out_dir}/checkpoint", "append", sink.write)
     return sink.read(spark, FEED_SCHEMAS[ACTIVITY_LOG])
 

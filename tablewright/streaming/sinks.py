@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
 BATCH_COL = "_batch"
+DAY_COL = "_day"
 
 
 class BatchFolderSink:
@@ -45,6 +46,31 @@ class BatchFolderSink:
         return self._log(spark, schema).drop(BATCH_COL)
 
 
+class OnceSink(BatchFolderSink):
+    """Keeps the first copy of every event, however late further copies or older events arrive.
+
+    Copies of an event share the time in ``time_col``, so rows are stored by
+    its day and a batch is compared only with the days it touches, in earlier
+    batches. A replayed batch does not meet its own output.
+    """
+
+    def __init__(self, path: str, key: str, time_col: str):
+        super().__init__(path)
+        self.key, self.time_col = key, time_col
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        schema = df.schema
+        once = df.dropDuplicates([self.key]).withColumn(DAY_COL, F.floor(F.unix_seconds(self.time_col) / 86400))
+        days = [r[0] for r in once.select(DAY_COL).distinct().collect()]
+        earlier = self._log(df.sparkSession, schema).where(F.col(BATCH_COL) < batch_id)
+        if DAY_COL in earlier.columns:
+            once = once.join(earlier.where(F.col(DAY_COL).isin(days)).select(self.key), self.key, "left_anti")
+        once.select(*schema.names, DAY_COL).write.mode("overwrite").partitionBy(DAY_COL).parquet(f"{self.path}/{BATCH_COL}={batch_id}")
+
+    def read(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
+        return super().read(spark, schema).select(*schema.names)
+
+
 class KeyedLogSink(BatchFolderSink):
     def __init__(self, path: str, keys: Sequence[str]):
         super().__init__(path)
