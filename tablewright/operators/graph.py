@@ -74,6 +74,14 @@ def account_identity_components(spark: SparkSession, account_snapshots: DataFram
     return connected_components(edges).withColumnRenamed("id", "account_id")
 
 
+def repository_identity_components(repo_snapshots: DataFrame, activity: DataFrame) -> DataFrame:
+    """Clusters of repository ids linked through full names they held, case and padding aside."""
+    snaps = repo_snapshots.where(F.col("http_status") == 200).select(rules.bigint_value(F.col("id")).alias("id"), "name")
+    named = snaps.union(activity.select("repo.id", "repo.name")).select("id", F.lower(F.trim("name")).alias("key"))
+    edges = named.where(F.col("id").isNotNull() & (F.col("key") != ""))
+    return connected_components(edges).withColumnRenamed("id", "repository_id")
+
+
 def rename_edges(activity: DataFrame) -> DataFrame:
     """old_name -> new_name per name: the latest rename event leaving it (ties larger event_id)."""
     renamed = activity.where(F.col("event_type") == "renamed").select("event_id", "created_at", "payload")

@@ -259,6 +259,11 @@ def account_identity_components(spark: SparkSession, source_dir: str) -> DataFra
     return graph.account_identity_components(spark, _accounts(spark, source_dir), _activity(spark, source_dir))
 
 
+def repository_identity_components(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clusters of repository ids that shared a full name at some time, from snapshots and activity."""
+    return graph.repository_identity_components(_repos(spark, source_dir), _activity(spark, source_dir))
+
+
 def rename_chain_resolution(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each renamed repository name followed through renames to the last name reached."""
     return graph.resolve_rename_chains(spark, _activity(spark, source_dir))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions import rules
 from tablewright.functions.json_check import not_an_object
-from tablewright.operators.graph import linked_groups
+from tablewright.operators.graph import linked_groups, repository_identity_components
 from tablewright.operators.sketches import approx_heavy_actors
 from tablewright.plans import jobs, tables
 from tablewright.sources.feeds import ACTIVITY_LOG, feed_path, read_feed
@@ -35,6 +35,13 @@ def test_long_paths_and_separate_groups(spark):
     assert got == {i: 1 for i in range(1, 61)} | {i: 90 for i in (90, 95, 100)}
 
 
+def test_repositories_that_shared_a_name(spark):
+    snaps = spark.createDataFrame([("1", "a/b", 200), ("2", " A/B ", 200), ("3", "c/d", 404), ("x", "a/b", 200), ("4", "  ", 200)], "id string, name string, http_status int")
+    activity = spark.createDataFrame([((2, "c/d"),), ((5, "C/D"),), ((6, None),), ((7, "e"),)], "repo struct<id: long, name: string>")
+    got = {tuple(r) for r in repository_identity_components(snaps, activity).collect()}
+    assert got == {(1, 1, 3), (2, 1, 3), (5, 1, 3), (7, 7, 1)}
+
+
 def test_copies_of_an_event_in_other_partitions_count_once(spark):
     rows = [(i, (i % 50,)) for i in range(1000)]
     df = spark.createDataFrame(rows + [r for r in rows if r[1] == (3,)] * 5, "event_id long, actor struct<id: long>").repartition(7)
