@@ -1,9 +1,9 @@
 """Graph jobs: identity clusters of accounts, and chains of repository renames.
 
-Both are iterative DataFrame jobs. Each round is a join plus an aggregation;
-the state is checkpointed to the session's reliable checkpoint folder after
-every round, so the lineage stays one round long and a lost executor costs
-at most one round of recomputation.
+Both are iterative DataFrame jobs whose rounds grow with the logarithm of the
+longest path. The state is checkpointed to the session's reliable checkpoint
+folder after every round, so the lineage stays one round long and a lost
+executor costs at most one round of recomputation.
 """
 
 from __future__ import annotations
@@ -83,54 +83,71 @@ def repository_identity_components(repo_snapshots: DataFrame, activity: DataFram
 
 
 def rename_edges(activity: DataFrame) -> DataFrame:
-    """old_name -> new_name per name: the latest rename event leaving it (ties larger event_id)."""
+    """old_name -> new_name per name: the latest rename event leaving it (ties larger event_id).
+
+    A payload may repeat a key; its last value counts.
+    """
     renamed = activity.where(F.col("event_type") == "renamed").select("event_id", "created_at", "payload")
-    flagged = with_object_flag(renamed, "payload", "_obj").where(F.col("_obj"))
-    v = F.try_parse_json(F.col("payload"))
-    typed = flagged.select(
-        "event_id",
-        "created_at",
-        F.try_variant_get(v, "$.old_name", "string").alias("old_name"),
-        F.try_variant_get(v, "$.new_name", "string").alias("new_name"),
-        F.schema_of_variant(F.variant_get(v, "$.old_name", "variant")).alias("_t_old"),
-        F.schema_of_variant(F.variant_get(v, "$.new_name", "variant")).alias("_t_new"),
-    ).where((F.col("_t_old") == "STRING") & (F.col("_t_new") == "STRING"))
-    return typed.groupBy("old_name").agg(F.max_by("new_name", F.struct("created_at", "event_id")).alias("next_name"))
+    names = with_object_flag(renamed, "payload", "_obj").where(F.col("_obj")).select(
+        "event_id", "created_at", F.from_json("payload", "old_name variant, new_name variant").alias("v")
+    )
+    is_text = lambda c: F.schema_of_variant(c) == "STRING"
+    texts = names.where(is_text(F.col("v.old_name")) & is_text(F.col("v.new_name"))).select(
+        "event_id", "created_at", *(F.variant_get(f"v.{c}", "$", "string").alias(c) for c in ("old_name", "new_name"))
+    )
+    return texts.groupBy("old_name").agg(F.max_by("new_name", F.struct("created_at", "event_id")).alias("next_name"))
+
+
+def _twice_as_far(walks: DataFrame) -> DataFrame:
+    """Walks (`name`, `cur`, `hops`) continued by the walk that starts where they stand, if there is one."""
+    further = walks.select(F.col("name").alias("cur"), F.col("cur").alias("next"), F.col("hops").alias("more"))
+    return walks.join(further, "cur", "left").select(
+        "name", F.coalesce("next", "cur").alias("cur"), (F.col("hops") + F.coalesce("more", F.lit(0))).alias("hops"), F.col("next").isNull().alias("ended")
+    )
+
+
+def walks_to_ends(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Walks along edges (`name`, `next_name`), one per name: those that end, and those that run into a cycle.
+
+    Every round doubles the distance. A walk that ends after more steps has a later part that ends after
+    one step more than the distance covered so far, so once a round ends no further walk, the rest never end.
+    """
+    walks = edges.select("name", F.col("next_name").alias("cur"), F.lit(1).cast("long").alias("hops"))
+    ended = 0
+    while True:
+        walks = _twice_as_far(walks.select("name", "cur", "hops")).checkpoint()
+        before, ended = ended, walks.where("ended").count()
+        if ended == before:
+            return walks.where("ended").drop("ended"), walks.where("not ended").drop("ended")
 
 
 def resolve_rename_chains(spark: SparkSession, activity: DataFrame) -> DataFrame:
     """Follow renames from every old name to the last name reached: name, final_name, hops.
 
-    The first edge is always followed. Walks then advance one edge per round,
-    all at once, and stop at a name with no leaving edge or before a name
-    they already visited. The visited names of a walk travel with it, so
-    its memory is the length of one rename chain.
+    The first edge is always followed. A walk stops at a name with no leaving edge, or before a name that
+    it already visited. One that runs into a cycle thus goes around it once and stops one name short.
     """
     ensure_checkpoint_dir(spark)
-    nxt = rename_edges(activity).checkpoint()
-    walks = nxt.select(
-        F.col("old_name").alias("name"),
-        F.col("next_name").alias("cur"),
-        F.lit(1).alias("hops"),
-        F.array(F.col("old_name"), F.col("next_name")).alias("seen"),
-    ).checkpoint()
-    finished = []
-    while not walks.isEmpty():
-        step = walks.join(nxt.withColumnRenamed("old_name", "cur"), "cur", "left")
-        stop = F.col("next_name").isNull() | F.array_contains(F.col("seen"), F.col("next_name"))
-        # Each round's ended walks depend only on that round's checkpointed walks.
-        finished.append(step.where(stop).select("name", "cur", "hops").checkpoint())
-        walks = (
-            step.where(~stop)
-            .select(
-                "name",
-                F.col("next_name").alias("cur"),
-                (F.col("hops") + 1).alias("hops"),
-                F.array_append(F.col("seen"), F.col("next_name")).alias("seen"),
-            )
-            .checkpoint()
-        )
-    out = walks.select("name", "cur", "hops")
-    for part in finished:
-        out = out.unionByName(part)
-    return out.select("name", F.col("cur").alias("final_name"), F.col("hops").cast("int").alias("hops"))
+    edges = rename_edges(activity).toDF("name", "next_name").checkpoint()
+    to_itself = edges.where("name = next_name").select("name", F.col("name").alias("final_name"), F.lit(1).alias("hops"))
+    edges = edges.where("name <> next_name")
+    ended, endless = walks_to_ends(edges)
+
+    # Far enough along, endless walks stand on cycles only, and then on as many names as a round before.
+    names = endless.select("cur").distinct().count()
+    while True:
+        endless = _twice_as_far(endless).drop("ended").withColumn("hops", F.lit(0).cast("long")).checkpoint()
+        before, names = names, endless.select("cur").distinct().count()
+        if names == before:
+            break
+    on_cycle = endless.select(F.col("cur").alias("name")).distinct()
+    around = edges.join(on_cycle, "name", "left_semi").checkpoint()
+    groups = linked_groups(around.toDF("a", "b"))
+    sizes = groups.groupBy("member").agg((F.count("*") - 1).alias("once_around"))
+    cycles = around.select(F.col("next_name").alias("node"), F.col("name").alias("final_name")).join(groups, "node").join(sizes, "member")
+    cycles = cycles.select(F.col("node").alias("cur"), "final_name", "once_around")
+
+    leading, _ = walks_to_ends(edges.join(endless, "name", "left_semi").join(on_cycle, "name", "left_anti"))
+    entered = leading.union(on_cycle.select("name", F.col("name").alias("cur"), F.lit(0).cast("long").alias("hops"))).join(cycles, "cur")
+    walked = ended.select("name", F.col("cur").alias("final_name"), "hops").union(entered.select("name", "final_name", F.col("hops") + F.col("once_around")))
+    return walked.union(to_itself).select("name", "final_name", F.col("hops").cast("int").alias("hops"))

@@ -108,6 +108,39 @@ def batch_count_reconciliation(fetch_batches: DataFrame, feeds: Mapping[str, Dat
     )
 
 
+def batch_latencies(fetch_batches: DataFrame, feeds: Mapping[str, DataFrame]) -> DataFrame:
+    """Each fetch batch's distinct records and how many seconds after its start they were fetched.
+
+    A percentile is the smallest latency that at least this share of the records does not exceed. Records
+    are counted by whole second first and ranked only within their second, so no batch is sorted in one task.
+    """
+    parts = [df.select("batch_id", F.lit(FEEDS[feed][2]).alias("kind"), "record_id", "fetched_at") for feed, df in feeds.items()]
+    records = parts[0].unionByName(parts[1]).distinct()
+    micros = F.unix_micros("fetched_at") - F.unix_micros("started_at")
+    latencies = (
+        records.join(fetch_batches.select("batch_id", "kind", "started_at"), ["batch_id", "kind"])
+        .select("batch_id", micros.alias("latency"), F.floor(micros / 1_000_000).alias("second"))
+        .groupBy("batch_id", "second", "latency")
+        .agg(F.count("*").alias("n"))
+    )
+    batch = Window.partitionBy("batch_id")
+    seconds = (
+        latencies.groupBy("batch_id", "second")
+        .agg(F.sum("n").alias("n"))
+        .select("batch_id", "second", (F.sum("n").over(batch.orderBy("second")) - F.col("n")).alias("earlier"), F.sum("n").over(batch).alias("records"))
+    )
+    up_to = F.sum("n").over(Window.partitionBy("batch_id", "second").orderBy("latency"))
+    ranked = latencies.withColumn("up_to", up_to).join(seconds, ["batch_id", "second"]).withColumn("rank", F.col("earlier") + F.col("up_to"))
+    percentile = lambda q: F.min(F.when(100 * F.col("rank") >= q * F.col("records"), F.col("latency")))
+    report = ranked.groupBy("batch_id").agg(
+        F.sum("n").alias("records"),
+        *((x / 1_000_000).alias(name) for name, x in (
+            ("min_latency", F.min("latency")), ("p50", percentile(50)), ("p90", percentile(90)), ("p99", percentile(99)), ("max_latency", F.max("latency")),
+        )),
+    )
+    return fetch_batches.select("batch_id", "kind").join(report, "batch_id", "left").fillna(0, ["records"])
+
+
 def load_accounting(feeds: Mapping[str, DataFrame]) -> DataFrame:
     """Per target table: input, accepted and rejected rows, rejected values, and whether they balance."""
     parts = []

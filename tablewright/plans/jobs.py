@@ -359,6 +359,11 @@ def batch_count_reconciliation(spark: SparkSession, source_dir: str) -> DataFram
     return quality.batch_count_reconciliation(read_feed(spark, source_dir, FETCH_BATCHES), _snapshot_feeds(spark, source_dir))
 
 
+def batch_latency_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per fetch batch: how long after its start its records were fetched, to find slow runs."""
+    return quality.batch_latencies(read_feed(spark, source_dir, FETCH_BATCHES), _snapshot_feeds(spark, source_dir))
+
+
 def load_accounting_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per target table: accepted plus rejected rows account for every input row."""
     return quality.load_accounting(_snapshot_feeds(spark, source_dir))

@@ -200,18 +200,17 @@ def incremental_batch_load(
     db: str,
     accounts: DataFrame,
     max_batches: int | None = None,
-    batches_per_step: int = 1,
+    batches_per_step: int | None = None,
 ) -> DataFrame:
     """Append account batches to ``db.users`` in ascending batch_id, recording each in a ledger.
 
-    Each step loads the next ``batches_per_step`` unrecorded batches: it
+    Each step loads the next ``batches_per_step`` unrecorded batches, by
+    default all of them, so that a backlog costs one pass over the feed. It
     overwrites only their partitions of the load tables, then appends their
     ledger rows. A run stopped anywhere and started again skips the batches
     in the ledger and reloads at most the unfinished step, whose partition
-    overwrite replaces any partial rows; so no batch is loaded twice. One
-    batch per step follows the feed batch by batch; larger steps work off a
-    backlog with the same few jobs per step. ``max_batches`` stops after
-    that many new batches. Returns the ledger.
+    overwrite replaces any partial rows; so no batch is loaded twice.
+    ``max_batches`` stops after that many new batches. Returns the ledger.
     """
     _ensure_batch_tables(spark, db)
     done = {r.batch_id for r in spark.table(qualified(db, "load_ledger")).select("batch_id").collect()}
@@ -222,7 +221,7 @@ def incremental_batch_load(
     ]
     if max_batches is not None:
         todo = todo[:max_batches]
-    step = max(1, batches_per_step)
+    step = max(1, batches_per_step or len(todo))
     for start in range(0, len(todo), step):
         ids = todo[start : start + step]
         rows = accounts.where(F.col("batch_id").isin(ids))

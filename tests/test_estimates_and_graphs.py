@@ -118,6 +118,18 @@ def test_rename_chains_match_a_direct_walk(spark):
     assert got == {"a": ("c", 2), "b": ("a", 2), "c": ("b", 2), "x": ("z", 1)}
 
 
+def test_long_chains_cycles_and_repeated_keys(spark):
+    names = {f"n{i}": f"n{i + 1}" for i in range(1000)}
+    names |= {"self": "self", "into": "self", "p": "q", "q": "r", "r": "p", "t2": "t1", "t1": "p", "u": "v", "v": "u"}
+    rows = [(i, "renamed", f'{{"old_name": "{a}", "new_name": "{b}"}}') for i, (a, b) in enumerate(names.items())]
+    rows.append((5000, "renamed", '{"old_name": "k", "x": 1, "x": 2, "new_name": "l"}'))
+    df = spark.createDataFrame(rows, "event_id long, event_type string, payload string").withColumn("created_at", F.timestamp_seconds("event_id"))
+    got = {r.name: (r.final_name, r.hops) for r in graph.resolve_rename_chains(spark, df).collect()}
+    want = {f"n{i}": ("n1000", 1000 - i) for i in range(1000)}
+    want |= {"self": ("self", 1), "into": ("self", 1), "p": ("r", 2), "q": ("p", 2), "r": ("q", 2), "t1": ("r", 3), "t2": ("r", 4)}
+    assert got == want | {"u": ("v", 1), "v": ("u", 1), "k": ("l", 1)}
+
+
 def _refuse(name):
     raise ValueError(name)
 
