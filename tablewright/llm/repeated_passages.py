@@ -13,10 +13,11 @@ each order, strings that occur twice are neighbours.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.llm.hashing import BYTE_VALUES, mixed, powers, prefix_hashes, substring_hashes, text_chunks
@@ -211,26 +212,54 @@ def repeated_runs(docs: DataFrame, length: int) -> DataFrame:
     wanted = found.join(twice, "gram").groupBy("row").agg(F.collect_list("gram").alias("grams"))
     places = written(docs.join(wanted, "row").select("row", "text", "grams").mapInArrow(surroundings, PLACES), "repeated_passages")
 
-    runs = None
+    group = ["key", "low", "high"]
+    runs = []
     while True:
-        sizes = places.groupBy("key", "low", "high").agg(F.count("*").alias("rows"))
-        sized = places.join(sizes.where("rows > 1"), ["key", "low", "high"])
-        few = sized.where((F.col("rows") <= GROUP_ROWS)).select(*places.columns)
-        part = few.repartition("key").sortWithinPartitions("key").mapInArrow(compared, "row long, start int, stop int")
-        # Down to one string, all rows of a group are equal.
-        alike = sized.where((F.col("rows") > GROUP_ROWS) & (F.col("low") == F.col("high"))).selectExpr("row", "at - low as start", f"at - low + {length} as stop")
-        runs = part.union(alike) if runs is None else runs.union(part).union(alike)
-        many = sized.where((F.col("rows") > GROUP_ROWS) & (F.col("low") < F.col("high")))
-        if sizes.where((F.col("rows") > GROUP_ROWS) & (F.col("low") < F.col("high"))).isEmpty():
+        large = written(places.groupBy(*group).agg(F.count("*").alias("rows")).where(F.col("rows") > GROUP_ROWS).drop("rows"), "repeated_passages")
+        settled = large.isEmpty()
+        few = places if settled else places.join(large, group, "left_anti")
+        runs.append(few.select(*places.columns).repartition("key").sortWithinPartitions("key").mapInArrow(compared, "row long, start int, stop int"))
+        if settled:
             break
-        # Strings that begin at least `low` and at most `high` bytes before the anchor all hold the bytes between.
-        middle = F.floor((F.col("low") + F.col("high")) / 2).cast("int")
-        halves = F.explode(F.array(F.struct(F.col("low").alias("l"), middle.alias("h")), F.struct((middle + 1).alias("l"), F.col("high").alias("h"))))
-        shared = F.substring("around", 5 + centre - F.col("half.l"), length + F.col("half.l") - F.col("half.h"))
-        left, right = (F.conv(F.hex(F.concat(F.substring("around", i + 1, 1), F.substring("around", i, 1))), 16, 10).cast("int") for i in (1, 3))
-        divided = many.select("*", halves.alias("half")).where((left >= F.col("half.l")) & (right >= length - F.col("half.h")))
-        places = written(divided.select(F.xxhash64("half.l", shared).alias("key"), "row", "at", F.col("half.l").alias("low"), F.col("half.h").alias("high"), "around"), "repeated_passages")
-    return runs.groupBy("row").agg(F.array_sort(F.collect_set(F.struct("start", "stop"))).alias("spans"))
+        # Where places agree in all bytes, so do all their strings. One of each kind stays, of no row, for the others.
+        many = places.join(large, group, "left_semi")
+        times = F.count("*")
+        kinds = many.groupBy(*group, "around").agg(times.alias("times"), F.when(times > 1, -1).otherwise(F.min("row")).alias("row"), F.min("at").alias("at"))
+        kinds = written(kinds, "repeated_passages")
+        first, last = F.greatest("low", length - F.col("right")), F.least("high", "left")
+        alike = many.join(kinds.where("times > 1").select(*group, "around"), [*group, "around"]).withColumns(reach_of("around"))
+        runs.append(alike.where(first <= last).select("row", (F.col("at") - last).alias("start"), (F.col("at") - first + length).alias("stop")))
+        places = written(divided(kinds.where("low < high"), length), "repeated_passages")
+    return reduce(DataFrame.union, runs).where("row >= 0").groupBy("row").agg(F.array_sort(F.collect_set(F.struct("start", "stop"))).alias("spans"))
+
+
+def reach_of(around: str) -> dict[str, Column]:
+    """How many bytes of the text lie `left` and `right` of an anchor, from the head of its surroundings."""
+    byte = [F.conv(F.hex(F.substring(around, i, 1)), 16, 10).cast("int") for i in range(1, 5)]
+    return {"left": byte[0] + 256 * byte[1], "right": byte[2] + 256 * byte[3]}
+
+
+def divided(places: DataFrame, length: int) -> DataFrame:
+    """Groups of places split in two by where their strings begin, then by the bytes that all those strings hold.
+
+    Surroundings keep only the bytes that some string of the half may hold, so that more of them are equal.
+    """
+    centre = length - length // 2
+    middle = F.floor((F.col("low") + F.col("high")) / 2).cast("int")
+    halves = F.array(F.struct(F.col("low").alias("l"), middle.alias("h")), F.struct((middle + 1).alias("l"), F.col("high").alias("h")))
+    low, high = F.col("half.l"), F.col("half.h")
+    split = places.select("row", "at", "around", F.explode(halves).alias("half")).withColumns(reach_of("around"))
+    split = split.where((F.col("left") >= low) & (F.col("right") >= length - high))
+
+    def two_bytes(n: Column) -> Column:
+        return F.concat(*(F.unhex(F.lpad(F.hex(x), 2, "0")) for x in (n % 256, F.floor(n / 256))))
+
+    blank = F.lit(bytes(length))
+    head = F.concat(two_bytes(F.least("left", high)), two_bytes(F.least("right", length - low)))
+    held = F.substring("around", 5 + centre - high, length + high - low)
+    shared = F.substring("around", 5 + centre - low, length + low - high)
+    around = F.concat(head, F.substring(blank, F.lit(1), centre - high), held, F.substring(blank, F.lit(1), low))
+    return split.select(F.xxhash64(low, high, shared).alias("key"), "row", "at", low.alias("low"), high.alias("high"), around.alias("around"))
 
 
 def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 200) -> DataFrame:
@@ -261,8 +290,14 @@ def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             )
 
     kind = docs.schema[id_col].dataType.simpleString()
-    rows = written(docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text")), "repeated_passages")
-    runs = repeated_runs(rows.select("row", "text"), length)
+    text = F.col(text_col).alias("text")
+    rows = written(docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), text, F.sha2(text_col, 256).alias("digest")), "repeated_passages")
+    # A text with an exact copy goes whole. One of its copies stays in the search, for what other texts share with it.
+    size = F.octet_length("text")
+    copies = written(rows.where(size >= length).groupBy("digest").agg(F.min("row").alias("row"), F.count("*").alias("copies")), "repeated_passages")
+    whole = rows.where(size >= length).join(copies.where("copies > 1").select("digest"), "digest").select("row", F.array(F.struct(F.lit(0).alias("start"), size.alias("stop"))).alias("spans"))
+    runs = repeated_runs(rows.join(copies.select("row"), "row", "left_semi").select("row", "text"), length)
+    runs = runs.join(whole.select("row"), "row", "left_anti").union(whole)
     return rows.join(runs, "row", "left").select("id", "text", "spans").mapInArrow(
         cut, f"`{id_col}` {kind}, n_bytes long, n_removed long, spans array<struct<start: int, stop: int>>, kept binary"
     )

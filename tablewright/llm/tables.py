@@ -18,5 +18,5 @@ def written(df: DataFrame, job: str) -> DataFrame:
     Work that several later steps need is done once, and a lost executor costs only a re-read.
     """
     path = run_dir(df.sparkSession, job)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -140,6 +140,16 @@ def test_repeated_passages(docs, texts, nothing, monkeypatch, group_rows):
     assert repeated_passages.remove_repeated(nothing).count() == 0
 
 
+def test_lines_common_to_many_texts(spark, monkeypatch):
+    """Groups far over their size, whose places differ in the bytes around them."""
+    monkeypatch.setattr(repeated_passages, "GROUP_ROWS", 4)
+    line = prose(7, 30)
+    texts = [prose(100 + i, 12) + line[i % 3 * 20 : 90 + i * 5] + prose(200 + i // 4, 12) for i in range(24)]
+    df = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    got = by_id(repeated_passages.remove_repeated(df, length=60))
+    assert [(got[i].n_removed, bytes(got[i].kept)) for i in range(len(texts))] == [*without_repeats(texts, 60)]
+
+
 def test_surrogates(spark, nothing):
     # Invented people and numbers.
     rows = [(1, "Mail Ann.B@site.org or ann.b@site.org, call (212) 555-0100 or 212-555-0100."), (2, "Frau Weber, 10.1.2.3; Г-н Петров"), (3, None), (4, "ann.b@site.org"), (5, "")]
