@@ -117,8 +117,8 @@ def joined_runs(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.n
     return starts[opens], reach[np.append(opens[1:], len(starts)) - 1] if len(starts) else reach
 
 
-def repeated_runs(docs: DataFrame, length: int) -> DataFrame:
-    """Runs of bytes, (`row`, `spans`), covered by strings that occur twice in (`row`, `text`)."""
+def repeated_runs(docs: DataFrame, searched: DataFrame, length: int) -> DataFrame:
+    """Runs of bytes, (`row`, `spans`), covered by strings that occur twice in (`row`, `text`), among the rows `searched`."""
     centre = length - length // 2
 
     def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -207,19 +207,24 @@ def repeated_runs(docs: DataFrame, length: int) -> DataFrame:
         reach = np.maximum.reduceat(stops, new) if len(rows) else stops
         return pa.RecordBatch.from_arrays([pa.array(rows[new]), pa.array(starts[new].astype(np.int32)), pa.array(reach.astype(np.int32))], ["row", "start", "stop"])
 
-    found = written(docs.mapInArrow(grams, "row long, gram long, times int"), "repeated_passages")
-    twice = found.groupBy("gram").agg(F.sum("times").alias("times")).where("times > 1").select("gram")
-    wanted = found.join(twice, "gram").groupBy("row").agg(F.collect_list("gram").alias("grams"))
-    places = written(docs.join(wanted, "row").select("row", "text", "grams").mapInArrow(surroundings, PLACES), "repeated_passages")
+    found = written(docs.join(searched, "row", "left_semi").mapInArrow(grams, "row long, gram long, times int"), "repeated_passages")
+    twice = written(found.groupBy("gram").agg(F.sum("times").alias("times")).where("times > 1"), "repeated_passages")
+
+    def places_of(grams: DataFrame) -> DataFrame:
+        wanted = found.join(grams.select("gram"), "gram").groupBy("row").agg(F.collect_list("gram").alias("grams"))
+        return docs.join(wanted, "row").select("row", "text", "grams").mapInArrow(surroundings, PLACES)
+
+    def runs_of(places: DataFrame) -> DataFrame:
+        return places.repartition("key").sortWithinPartitions("key").mapInArrow(compared, "row long, start int, stop int")
 
     group = ["key", "low", "high"]
-    runs = []
-    while True:
+    runs = [runs_of(places_of(twice.where(F.col("times") <= GROUP_ROWS)))]
+    common = twice.where(F.col("times") > GROUP_ROWS)
+    places = None if common.isEmpty() else written(places_of(common), "repeated_passages")
+    while places is not None:
         large = written(places.groupBy(*group).agg(F.count("*").alias("rows")).where(F.col("rows") > GROUP_ROWS).drop("rows"), "repeated_passages")
-        settled = large.isEmpty()
-        few = places if settled else places.join(large, group, "left_anti")
-        runs.append(few.select(*places.columns).repartition("key").sortWithinPartitions("key").mapInArrow(compared, "row long, start int, stop int"))
-        if settled:
+        runs.append(runs_of(places.join(large, group, "left_anti").select(*places.columns)))
+        if large.isEmpty():
             break
         # Where places agree in all bytes, so do all their strings. One of each kind stays, of no row, for the others.
         many = places.join(large, group, "left_semi")
@@ -296,7 +301,7 @@ def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     size = F.octet_length("text")
     copies = written(rows.where(size >= length).groupBy("digest").agg(F.min("row").alias("row"), F.count("*").alias("copies")), "repeated_passages")
     whole = rows.where(size >= length).join(copies.where("copies > 1").select("digest"), "digest").select("row", F.array(F.struct(F.lit(0).alias("start"), size.alias("stop"))).alias("spans"))
-    runs = repeated_runs(rows.join(copies.select("row"), "row", "left_semi").select("row", "text"), length)
+    runs = repeated_runs(rows.select("row", "text"), copies.select("row"), length)
     runs = runs.join(whole.select("row"), "row", "left_anti").union(whole)
     return rows.join(runs, "row", "left").select("id", "text", "spans").mapInArrow(
         cut, f"`{id_col}` {kind}, n_bytes long, n_removed long, spans array<struct<start: int, stop: int>>, kept binary"
