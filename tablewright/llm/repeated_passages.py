@@ -1,8 +1,8 @@
 """Removing passages that occur more than once, wherever they are, by sorting suffixes.
 
 A string of `length` bytes that starts at two places is found through an anchor inside it: the smallest
-hash among its substrings of half that size. Equal strings have the same anchor at the same place, so
-only anchors that occur twice need a closer look, each with the bytes around it.
+hash among its substrings of a quarter of that size. Equal strings have the same anchor at the same place, so
+only anchors that occur twice need a closer look, each with the bytes of the strings it stands for.
 
 These surroundings are sorted as suffixes. Two suffixes are compared by their common extension, which a
 binary search over prefix hashes finds in a few steps, and by the next byte. Beginning at the anchor, a
@@ -23,17 +23,21 @@ from pyspark.sql import functions as F
 from tablewright.llm.hashing import BYTE_VALUES, mixed, powers, prefix_hashes, substring_hashes, text_chunks
 from tablewright.llm.tables import read_table, written
 
+ANCHOR_SHARE = 4  # an anchor is a quarter as long as the strings
 ROWS_AT_ONCE = 2_000
 GROUP_ROWS = 20_000  # anchors in one group; larger groups are divided by more of their bytes
 PLACES = "key long, row long, at int, low int, high int, around binary"
 
 
-def anchors_of(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Places and hashes of the anchors of all strings of `length` bytes that lie inside one text."""
-    gram, width = length // 2, length - length // 2 + 1
+def anchors_of(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The anchors of all strings of `length` bytes that lie inside one text.
+
+    Returns their places and hashes, and where the first and the last string of each begin.
+    """
+    gram, width = length // ANCHOR_SHARE, length - length // ANCHOR_SHARE + 1
     n = len(data) - length + 1
     if n <= 0:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
     prefix = prefix_hashes(data)
     at = np.arange(len(data) - gram + 1)
     hashes = mixed(substring_hashes(prefix, at, at + gram))
@@ -46,8 +50,9 @@ def anchors_of(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.nd
     lowest = np.minimum(lowest[:n], lowest[width - span : width - span + n])
     inside = np.repeat(bounds[1:], np.diff(bounds))[:n] - np.arange(n) >= length
     places = (lowest[inside] & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
-    places = places[np.diff(places, prepend=-1) != 0]  # they never go back
-    return places, hashes[places]
+    new = np.flatnonzero(np.diff(places, prepend=-1))  # they never go back
+    starts = np.flatnonzero(inside)
+    return places[new], hashes[places[new]], starts[new], starts[np.append(new[1:], len(places))[: len(new)] - 1]
 
 
 def common_extension(prefix: np.ndarray, a: np.ndarray, b: np.ndarray, start: int, stop: int) -> np.ndarray:
@@ -92,7 +97,7 @@ def repeated_places(around: np.ndarray, low: np.ndarray, high: np.ndarray, lengt
     Column j of the result is the string that begins j bytes before the anchor. Only those from `low`
     to `high` count.
     """
-    n, centre = len(around), length - length // 2
+    n, centre = len(around), length - length // ANCHOR_SHARE
     prefix = np.zeros((n, around.shape[1] + 1), np.uint64)
     np.cumsum(BYTE_VALUES[around] * powers(around.shape[1])[0][: around.shape[1]], axis=1, out=prefix[:, 1:])
     found = np.zeros((n, centre + 1), bool)
@@ -119,12 +124,12 @@ def joined_runs(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.n
 
 def repeated_runs(docs: DataFrame, length: int) -> DataFrame:
     """Runs of bytes, (`row`, `spans`), covered by strings that occur twice in (`row`, `text`)."""
-    centre = length - length // 2
+    centre = length - length // ANCHOR_SHARE
 
     def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, _, data, bounds in text_chunks(batch.column(1)):
-                places, hashes = anchors_of(data, bounds, length)
+                places, hashes, _, _ = anchors_of(data, bounds, length)
                 text = np.searchsorted(bounds, places, "right") - 1
                 order = np.lexsort((hashes, text))
                 text, hashes = text[order], hashes[order]
@@ -137,18 +142,18 @@ def repeated_runs(docs: DataFrame, length: int) -> DataFrame:
         for batch in batches:
             wanted = batch.column(2)
             for row, _, data, bounds in text_chunks(batch.column(1)):
-                places, hashes = anchors_of(data, bounds, length)
+                places, hashes, begins, ends = anchors_of(data, bounds, length)
                 text = np.searchsorted(bounds, places, "right") - 1
                 keep = np.zeros(len(places), bool)
                 first = np.searchsorted(text, np.arange(len(bounds)))
                 for i in range(len(bounds) - 1):
                     keep[first[i] : first[i + 1]] = np.isin(hashes[first[i] : first[i + 1]], wanted[row + i].values.to_numpy().view(np.uint64))
-                places, hashes, text = places[keep], hashes[keep], text[keep]
+                places, hashes, text, begins, ends = (x[keep] for x in (places, hashes, text, begins, ends))
                 padded = np.concatenate([np.zeros(length, np.uint8), data, np.zeros(length, np.uint8)])
                 for i in range(0, len(places), 20_000):
                     p, t = places[i : i + 20_000], text[i : i + 20_000]
                     around = padded[p[:, None] + np.arange(length - centre, 2 * length)]
-                    left, right = np.minimum(p - bounds[t], centre), np.minimum(bounds[t + 1] - p, length)
+                    left, right = p - begins[i : i + 20_000], ends[i : i + 20_000] + length - p
                     column = np.arange(around.shape[1]) - centre
                     around[(column < -left[:, None]) | (column >= right[:, None])] = 0
                     packed = np.hstack([left.astype("<u2")[:, None].view(np.uint8), right.astype("<u2")[:, None].view(np.uint8), around])
@@ -234,7 +239,7 @@ def repeated_runs(docs: DataFrame, length: int) -> DataFrame:
 
 
 def reach_of(around: str) -> dict[str, Column]:
-    """How many bytes of the text lie `left` and `right` of an anchor, from the head of its surroundings."""
+    """How many bytes the strings of an anchor reach to its `left` and `right`, from the head of its surroundings."""
     byte = [F.conv(F.hex(F.substring(around, i, 1)), 16, 10).cast("int") for i in range(1, 5)]
     return {"left": byte[0] + 256 * byte[1], "right": byte[2] + 256 * byte[3]}
 
@@ -244,7 +249,7 @@ def divided(places: DataFrame, length: int) -> DataFrame:
 
     Surroundings keep only the bytes that some string of the half may hold, so that more of them are equal.
     """
-    centre = length - length // 2
+    centre = length - length // ANCHOR_SHARE
     middle = F.floor((F.col("low") + F.col("high")) / 2).cast("int")
     halves = F.array(F.struct(F.col("low").alias("l"), middle.alias("h")), F.struct((middle + 1).alias("l"), F.col("high").alias("h")))
     low, high = F.col("half.l"), F.col("half.h")
