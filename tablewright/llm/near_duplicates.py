@@ -31,6 +31,8 @@ FILLED = 1 << 15  # marks registers that no shingle picked
 #: Share of registers that agree by chance, for two texts of about equal size.
 CHANCE = 0.17 / (1 << MANTISSA_BITS)
 SLACK = 0.15  # over six standard errors of the estimate near the threshold
+BLOCK_TEXTS = 512  # texts that one block of a group holds
+BLOCK_SHINGLES = 2_000_000
 REGISTER_SEEDS = mixed(np.arange(REGISTERS, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -127,6 +129,105 @@ def pairs_that(holds: Callable[[bytes, bytes], bool], pairs: DataFrame, data: Da
     return pairs.join(left, "a").join(right, "b").select("a", "b", "a_data", "b_data").mapInArrow(kept, "a long, b long")
 
 
+def in_blocks(texts: DataFrame) -> DataFrame:
+    """Texts of each `key` dealt out so that any two meet in some `block`, none of which is large.
+
+    Keys with one `member` only are left out. A key of one block keeps its rows as they are. Of more, each
+    pair of blocks meets as the two sides (`side`) of one.
+    """
+    sizes = texts.groupBy("key").agg(F.count("*").alias("texts"), F.sum("n_shingles").alias("shingles"), F.min("member").alias("least"), F.max("member").alias("most"))
+    blocks = F.greatest(F.ceil(F.col("texts") / BLOCK_TEXTS), F.ceil(F.col("shingles") / BLOCK_SHINGLES)).cast("int")
+    dealt = texts.join(sizes.where("least < most").select("key", blocks.alias("blocks")), "key")
+    own = F.expr("cast(pmod(xxhash64(id), blocks) as int)")
+    dealt = dealt.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    block = F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other"))
+    return dealt.select(block.alias("block"), (F.col("own") > F.col("other")).cast("int").alias("side"), "id", "member")
+
+
+def whole_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of each block, from batches sorted by their first column."""
+    rest: list[pa.RecordBatch] = []
+    for batch in batches:
+        keys = batch.column(0).to_numpy()
+        cuts = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1).tolist(), len(keys)]
+        for start, stop in zip(cuts[:-1], cuts[1:]):
+            if start == stop:
+                continue
+            if rest and rest[0].column(0)[0] != batch.column(0)[start]:
+                yield pa.Table.from_batches(rest)
+                rest = []
+            rest.append(batch.slice(start, stop - start))
+    if rest:
+        yield pa.Table.from_batches(rest)
+
+
+def likely_partners(block: pa.Table, threshold: float) -> Iterator[tuple[int, np.ndarray]]:
+    """For each row of a block, the later rows of other members whose sketches may reach the threshold."""
+    side, member = (block.column(c).to_numpy() for c in ("side", "member"))
+    registers = np.frombuffer(b"".join(block.column("registers").to_pylist()), np.uint16).reshape(len(block), -1)
+    across = side.any() and not side.all()
+    least = (threshold - SLACK) * (1 - CHANCE) + CHANCE
+    for a in range(len(block) - 1):
+        others = a + 1 + np.flatnonzero((member[a + 1 :] != member[a]) & ((side[a + 1 :] != side[a]) | (not across)))
+        if len(others):
+            yield a, others[np.count_nonzero(registers[others] == registers[a], axis=1) >= least * REGISTERS]
+
+
+def joined(labels: np.ndarray, a: int, others: np.ndarray) -> np.ndarray:
+    """Give `a` and `others` one label; returns one of the others for each label that was new to `a`."""
+    found, first = np.unique(labels[others], return_index=True)
+    new = found != labels[a]
+    labels[np.isin(labels, found[new])] = labels[a]
+    return others[first[new]]
+
+
+def likely_families(texts: DataFrame, percent: int) -> DataFrame:
+    """Texts with a likely partner in their block, as pairs (`a`, `b`) with one text of those they lead to."""
+
+    def met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in whole_blocks(batches):
+            labels, partnered = np.arange(len(block)), np.zeros(len(block), bool)
+            for a, others in likely_partners(block, percent / 100):
+                if len(others):
+                    partnered[a] = partnered[others] = True
+                    joined(labels, a, others)
+            if partnered.any():
+                ids = block.column("id").to_numpy()
+                yield pa.RecordBatch.from_arrays([pa.array(ids[partnered]), pa.array(ids[labels[partnered]])], ["a", "b"])
+
+    return texts.repartition("block").sortWithinPartitions("block").mapInArrow(met, "a long, b long")
+
+
+def links_between(texts: DataFrame, percent: int) -> DataFrame:
+    """Links (`a`, `b`) that full sets confirm, enough of them to join all members that are linked in a block."""
+
+    def confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in whole_blocks(batches):
+            sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in block.column("shingles").combine_chunks()]
+            sizes = np.array([len(x) for x in sets])
+            starts = np.cumsum(sizes) - sizes
+            kinds, codes = np.unique(np.concatenate(sets), return_inverse=True)
+            held = np.zeros(len(kinds), bool)
+            labels = np.unique(block.column("member").to_numpy(), return_inverse=True)[1]
+            left, right = [], []
+            for a, others in likely_partners(block, percent / 100):
+                others = others[labels[others] != labels[a]]
+                if not len(others):
+                    continue
+                own = codes[starts[a] : starts[a] + sizes[a]]
+                held[own] = True
+                shared = np.array([np.count_nonzero(held[codes[starts[b] : starts[b] + sizes[b]]]) for b in others])
+                held[own] = False
+                new = joined(labels, a, others[100 * shared >= percent * (sizes[a] + sizes[others] - shared)])
+                left += [a] * len(new)
+                right += new.tolist()
+            if left:
+                ids = block.column("id").to_numpy()
+                yield pa.RecordBatch.from_arrays([pa.array(ids[left]), pa.array(ids[right])], ["a", "b"])
+
+    return texts.repartition("block").sortWithinPartitions("block").mapInArrow(confirmed, "a long, b long")
+
+
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_size: int = 5, percent: int = 80) -> DataFrame:
     """Link texts whose shingle sets have at least `percent` % in common, and group what is linked.
 
@@ -137,11 +238,12 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     Texts with equal sets are one from the start, and only one of them takes part in the search. Each
     band then links its texts to its smallest one, which settles groups of many copies with few pairs.
-    After that, all pairs of a band that are still in different groups are examined, so no link that
-    the bands offer is lost.
+    After that, all texts of a band that are still in different groups are compared, so no link that the
+    bands offer is lost. This happens in blocks of bounded size, which return links and never pairs: first
+    by sketches, which finds families of texts that may be linked, then in each family on full sets.
     """
     rows = written(sketches(docs, id_col, text_col, shingle_size), "near_duplicates")
-    sets = written(rows.where("n_shingles > 0").groupBy("digest").agg(F.min("id").alias("id"), F.first("registers").alias("registers")), "near_duplicates")
+    sets = written(rows.where("n_shingles > 0").groupBy("digest").agg(F.min("id").alias("id"), F.first("registers").alias("registers"), F.first("n_shingles").alias("n_shingles")), "near_duplicates")
     width = 2 * BAND_SIZE
     keys = F.transform(
         F.sequence(F.lit(0), F.lit(REGISTERS // BAND_SIZE - 1)), lambda i: F.xxhash64(i, F.substring("registers", i * width + 1, F.lit(width)))
@@ -161,11 +263,13 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     links = linked(met.where("id <> lowest").select(F.col("lowest").alias("a"), F.col("id").alias("b")))
     groups = linked_groups(links).withColumnRenamed("node", "id")
 
-    grouped = met.join(groups, "id", "left").select("band", "id", F.coalesce("member", "id").alias("member"))
-    parts = grouped.groupBy("band").agg(F.collect_set("member").alias("members")).where(F.size("members") > 1)
-    others = grouped.join(parts, "band").select("band", "id", F.explode(F.filter("members", lambda m: m > F.col("member"))).alias("other"))
-    across = others.join(grouped.select("band", F.col("id").alias("b"), F.col("member").alias("other")), ["band", "other"]).select(F.col("id").alias("a"), "b")
-    groups = linked_groups(links.union(linked(across))).withColumnRenamed("node", "id")
+    known = sets.where("id is not null").join(groups, "id", "left").select("id", F.coalesce("member", "id").alias("member"), "n_shingles", "registers")
+    offered = met.select(F.col("band").alias("key"), "id").join(known.select("id", "member", F.lit(0).alias("n_shingles")), "id")
+    likely = written(likely_families(in_blocks(offered).join(known.select("id", "registers"), "id").select("block", "side", "id", "member", "registers"), percent), "near_duplicates")
+    families = linked_groups(likely).select(F.col("member").alias("key"), F.col("node").alias("id"))
+    open_ = in_blocks(families.join(known.drop("registers"), "id")).join(known.select("id", "registers"), "id").join(shingles.withColumnRenamed("data", "shingles"), "id")
+    across = written(links_between(open_.select("block", "side", "id", "member", "registers", "shingles"), percent), "near_duplicates")
+    groups = linked_groups(links.union(across)).withColumnRenamed("node", "id")
 
     reached = sets.join(groups, "id", "left").select("digest", F.coalesce("member", "id").alias("component_id"))
     return rows.join(reached, "digest", "left").select(F.col("id").alias(id_col), "n_shingles", F.coalesce("component_id", "id").alias("component_id"))

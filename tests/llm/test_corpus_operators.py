@@ -66,19 +66,40 @@ def shingles(text, size):
     return {tuple(words[i : i + size]) for i in range(max(1, len(words) - size + 1))} if words else set()
 
 
-@pytest.mark.parametrize("size, percent", [(3, 85), (5, 80)])
-def test_near_duplicates(docs, texts, nothing, size, percent):
+def groups_by_all_pairs(texts, size, percent):
+    """Each text's set size and the smallest index of its group."""
     sets, group = [shingles(t, size) for t in texts], [*range(len(texts))]
     for i, a in enumerate(sets):
         for j, b in enumerate(sets[:i]):
             if a and b and 100 * len(a & b) >= percent * len(a | b):
                 low, high = sorted((group[i], group[j]))
                 group = [low if g == high else g for g in group]
+    return {i: (len(s), g) for i, (s, g) in enumerate(zip(sets, group))}
+
+
+@pytest.mark.parametrize("size, percent", [(3, 85), (5, 80)])
+def test_near_duplicates(docs, texts, nothing, size, percent):
     got = by_id(near_duplicates.near_duplicate_groups(docs, shingle_size=size, percent=percent))
-    assert {i: (r.n_shingles, r.component_id) for i, r in got.items()} == {i: (len(s), g) for i, (s, g) in enumerate(zip(sets, group))}
+    assert {i: (r.n_shingles, r.component_id) for i, r in got.items()} == groups_by_all_pairs(texts, size, percent)
     assert near_duplicates.near_duplicate_groups(nothing).count() == 0
 
 
+def test_copies_around_the_threshold_in_many_blocks(spark, monkeypatch):
+    """Sixty copies of one text, each with a few words of its own: some are linked, many are just too different."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", 7)
+    texts = []
+    for i in range(60):
+        r, words = random.Random(i), prose(1, 200).split()
+        for at in r.sample(range(0, 200, 5), r.randrange(2, 9)):
+            words[at] = f"own{i}"
+        texts.append(" ".join(words))
+    df = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    got = by_id(near_duplicates.near_duplicate_groups(df, shingle_size=3, percent=85))
+    expected = groups_by_all_pairs(texts, 3, 85)
+    assert {i: (r.n_shingles, r.component_id) for i, r in got.items()} == expected
+    assert 5 < len({g for _, g in expected.values()}) < 60
+
+
 def test_fingerprints_ignore_order_and_take_changes(spark):
     rows = [("a\nb c\nd", "d\na\nb c"), ("a\nb c", "a\nb d"), (None, "")]
     df = spark.createDataFrame(rows, "x string, y string").select(multiset_fingerprint.fingerprint("x").alias("x"), multiset_fingerprint.fingerprint("y").alias("y"))
