@@ -17,7 +17,21 @@ from tablewright.llm.tables import read_table, written
 HIS, HER = r"Mr\.?|Herrn?|Monsieur|Señor|Sr\.|Г-н", r"Mrs\.?|Ms\.?|Frau|Madame|Mme|Señora|Sra\.|Г-жа"
 EMAIL = r"[A-Za-z0-9][A-Za-z0-9._%+-]*@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}"
 ADDRESS = r"(?<![0-9.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?!\.?[0-9])"
-PHONE = r"(?<![0-9A-Za-z])(?:\+[0-9]{1,3}[ .-]?)?\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9])"
+GAP = r"[ \u00A0\u202F]"
+#: What may stand between two digits of a telephone number; a spaced slash before a zero or plus begins another number.
+BETWEEN = rf"(?!{GAP}[-–/]{GAP}?[0+(]){GAP}?+[-‐‑–./()]{{0,2}}+{GAP}?+"
+DATE_OR_HOURS = r"[0-9]{2}[./-][0-9]{1,2}[./-](?:[0-9]{4}(?![0-9])|[0-9]{2}(?![./-]?[0-9]))|[0-9]{2}[.][0-9]{2} ?[-–] ?[0-9]{2}[.][0-9]{2}(?![0-9])"
+#: Telephone numbers, those of a known length first. Others begin with a plus or a zero and have at least
+#: seven digits in any grouping; up to thirty, so that of two in a row nothing is left.
+PHONE = r"(?<![0-9A-Za-z])(?<![0-9][.,:/-])(?:" + "|".join((
+    rf"\+{GAP}?(?:[17](?:{BETWEEN}[0-9]){{10}}|3[34](?:{GAP}?\(0\))?(?:{BETWEEN}[0-9]){{9}})(?![0-9])",
+    rf"\+{GAP}?\(?[1-9](?:{BETWEEN}[0-9]){{6,29}}",
+    rf"0[1-9](?:[ .\u00A0\u202F-][0-9]{{2}}){{4}}(?![0-9])",
+    rf"(?!{DATE_OR_HOURS})\(?00?{GAP}?[1-9](?:{BETWEEN}[0-9]){{5,28}}",
+    r"\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}",
+    r"[78][ -]?\(?[3-9][0-9]{2}\)?[ -]?[0-9]{3}(?:[ -]?[0-9]{2}){2}",
+    rf"(?<![0-9]{GAP})(?:[6-9][0-9]{{2}}(?:[ -][0-9]{{3}}){{2}}|[6-9][0-9]{{2}}(?:[ .-][0-9]{{2}}){{3}}|[89][0-9][ .-][0-9]{{3}}(?:[ .-][0-9]{{2}}){{2}})(?!{GAP}?[0-9€$£%])",
+)) + ")(?![0-9])"
 CARD = r"(?<![0-9A-Za-z])[0-9](?:[ -]?[0-9]){12,18}(?![0-9A-Za-z])"
 NAME = rf"(?<=\b(?:{HIS}|{HER}) )\p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?"
 PERSONAL = "|".join((EMAIL, ADDRESS, PHONE, CARD, NAME))

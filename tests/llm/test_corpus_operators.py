@@ -184,6 +184,22 @@ def test_surrogates(spark, nothing):
     assert surrogates.replace_personal(nothing, "key").count() == 0
 
 
+def test_telephone_numbers_of_many_countries(spark):
+    # Invented numbers.
+    numbers = [
+        "+33 6 12 34 56 78", "06 12 34 56 78", "06.12.34.56.78", "+33 (0)6 12 34 56 78", "+49 30 1234567", "+49 (0)30 / 123 45-67", "030 1234567", "(030) 12 34 56", "0151 23 45 67 89", "0301234567",
+        "+34 612 345 678", "612 345 678", "912 34 56 78", "91 234 56 78", "+14155550132", "+1 (415) 555-0132", "415-555-0132", "0033612345678", "+44 20 7946 0958", "+7 912 345-67-89", "8 (912) 345-67-89",
+    ]
+    plain = ["on 01.02.2023 10:30", "01/02/2023-05/02/2023", "open 09.30-18.00", "0.12345678", "1,234,567", "1 612 345 678", "in 2023 2024 2025", "0-306-40615-2", "v1.02.3"]
+    texts = [f"Call {n}, or write." for n in numbers] + plain + ["030 1234567 / 0151 2345678", "+14155550132 24 hours"]
+    got = by_id(surrogates.replace_personal(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string"), "key"))
+    for i, number in enumerate(numbers):
+        shape = re.sub("[0-9]", "[0-9]", re.escape(number))
+        assert got[i].n_replaced == 1 and re.fullmatch(f"Call {shape}, or write[.]", got[i].text) and number not in got[i].text, number
+    assert [got[len(numbers) + i].text for i in range(len(plain))] == plain
+    assert got[len(texts) - 2].n_replaced == 2 and got[len(texts) - 1].text.endswith(" 24 hours")
+
+
 def test_surrogates_stay_distinct(spark):
     rows = [(i, f"card {i:013d}") for i in range(50)]
     found = spark.createDataFrame([("address", f"1.1.1.{i}") for i in range(200)] + [("number", f"{i:010d}") for i in range(8)], "kind string, core string")
