@@ -1,7 +1,8 @@
 """Replacing personal data with surrogates that keep texts readable.
 
-Email addresses, telephone and card numbers, IPv4 addresses and names after a title are found in every
-text. Each distinct one gets a replacement derived from a secret key: of the same kind, in the same
+Email addresses, telephone and card numbers, IPv4 addresses and names are found in every text. A name
+counts as one where it follows a title, and from there everywhere in the same text, whole or in part.
+People who are never given a title in a text keep their names there. Each distinct one gets a replacement derived from a secret key: of the same kind, in the same
 format, for names of the same gender and script. All mentions of one get the same replacement. Those
 of the whole corpus are compared, and where two would be the same, or one equals an original, it is
 derived anew until all are distinct.
@@ -33,7 +34,24 @@ PHONE = r"(?<![0-9A-Za-z])(?<![0-9][.,:/-])(?:" + "|".join((
     rf"(?<![0-9]{GAP})(?:[6-9][0-9]{{2}}(?:[ -][0-9]{{3}}){{2}}|[6-9][0-9]{{2}}(?:[ .-][0-9]{{2}}){{3}}|[89][0-9][ .-][0-9]{{3}}(?:[ .-][0-9]{{2}}){{2}})(?!{GAP}?[0-9€$£%])",
 )) + ")(?![0-9])"
 CARD = r"(?<![0-9A-Za-z])[0-9](?:[ -]?[0-9]){12,18}(?![0-9A-Za-z])"
-NAME = rf"(?<=\b(?:{HIS}|{HER}) )\p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?"
+LETTER = r"[\p{L}\p{M}]"
+#: A part of a name, with inner capitals, hyphens and apostrophes, but without the 's of a genitive.
+WORD = rf"\p{{Lu}}{LETTER}*+(?:[-‐]{LETTER}++|['’](?:\p{{Lu}}{LETTER}*+|\p{{Ll}}{{3}}{LETTER}*+))*+"
+INITIALS = r"(?:\p{Lu}\. ?){0,3}"
+PARTICLES = r"(?:(?:von|van|vom|zu|zur|de|der|den|del|della|di|da|du|la|las|los|le|ten|ter) ){0,3}"
+#: Academic titles between another title and the name.
+ACADEMIC = r"(?:(?:Dr|Prof)\.? )?(?:(?:Dr|Prof)\.? )?"
+#: What follows "Sr." where it ends a name and a sentence.
+OPENING = r"(?!(?:He|She|It|The|They|We|I|You|In|On|At|A|An|As|And|But|His|Her|This|That|When|After)(?!\p{L}))"
+
+
+def titled(titles: str) -> str:
+    """The pattern of a name after one of the titles, which academic ones may follow."""
+    after = rf"(?<=(?<![\p{{L}}\p{{M}}])(?:{titles}) {ACADEMIC})(?!(?:Dr|Prof)(?!\p{{L}}))"
+    return rf"(?=[\p{{Lu}}a-z]){after}{OPENING}{INITIALS}{PARTICLES}{WORD}(?: {INITIALS}{PARTICLES}{WORD}){{0,2}}"
+
+
+NAME = titled(f"{HIS}|{HER}")
 PERSONAL = "|".join((EMAIL, ADDRESS, PHONE, CARD, NAME))
 
 #: Given names and syllables of surnames, for each script and gender.
@@ -56,7 +74,10 @@ def chosen(words: str, number: Column) -> Column:
 
 
 def surrogate(kind: Column, core: Column, attempt: Column, key: str) -> Column:
-    """The replacement of an entity's core: letters for letters and digits for digits."""
+    """The replacement of an entity's core: letters for letters and digits for digits.
+
+    People with the same surname get the same one.
+    """
     digest = F.sha2(F.concat_ws("|", F.lit(key), kind, core, attempt), 256)
     letter = lambda i, first: F.char(at_digest(digest, i) % 26 + ord(first))
     reshaped = F.array_join(
@@ -64,29 +85,68 @@ def surrogate(kind: Column, core: Column, attempt: Column, key: str) -> Column:
     )
     octets = F.concat_ws(".", *(at_digest(digest, i).cast("string") for i in range(4)))
     name = F.lit(None).cast("string")
+    surname = F.sha2(F.concat_ws("|", F.lit(key), F.lit("surname"), F.substring_index(core, " ", -1)), 256)
     for group, names in GIVEN.items():
-        parts = [chosen(SYLLABLES[group.split()[0]], at_digest(digest, i)) for i in (1, 2, 3, 4)]
-        name = F.when(kind == group, F.concat(chosen(names, at_digest(digest, 0)), F.lit(" "), F.initcap(F.concat(*parts)))).otherwise(name)
+        parts = [chosen(SYLLABLES[group.split()[0]], at_digest(surname, i)) for i in (1, 2, 3, 4)]
+        given = chosen(names, at_digest(digest, 0))
+        name = F.when(kind == group, F.concat(given, F.lit(" "), F.initcap(F.concat(*parts)))).otherwise(name)
     # Addresses lie in a reserved domain, each at a host of its own, so that short ones stay distinct too.
     email = F.concat(F.substring_index(reshaped, "@", 1), F.lit("@m"), F.substring(digest, 49, 8), F.lit(".example.net"))
     return F.when(kind == "address", octets).when(kind == "email", email).when(kind == "number", reshaped).otherwise(name)
 
 
-def entities(text: Column) -> Column:
+def holds(name: Column, part: Column) -> Column:
+    """Whether a name has these words in a row."""
+    return F.concat(F.lit(" "), name, F.lit(" ")).contains(F.concat(F.lit(" "), part, F.lit(" ")))
+
+
+def any_of(words: Column) -> Column:
+    """A pattern for one of the words, the longest first, alone or with the ending of a genitive or another case."""
+    longest = F.transform(F.array_sort(F.transform(F.array_distinct(words), lambda w: F.struct((-F.length(w)).alias("n"), w.alias("w")))), lambda x: F.regexp_replace(x["w"], r"\.", r"\\."))
+    return F.concat(F.lit(rf"(?=[\p{{Lu}}a-z])(?<!{LETTER})(?:"), F.array_join(longest, "|"), F.lit(rf")(?=(?:s|а|у|ым|ом|е)?(?!{LETTER}))"))
+
+
+def with_people(texts: DataFrame) -> DataFrame:
+    """Adds `people`, the fullest names in each `text` as (`name`, `her`), and `pattern`, which finds all personal data.
+
+    Where a surname only follows titles, a capitalized word before it elsewhere inside a sentence is its given name.
+    """
+    text, none = F.col("text"), F.array().cast("array<struct<name:string, her:boolean>>")
+    people = lambda names, her: F.transform(names, lambda n: F.struct(n.alias("name"), her(n).alias("her")))
+    after = lambda titles, her: people(F.regexp_extract_all(text, F.lit(titled(titles)), F.lit(0)), lambda n: F.lit(her))
+    found = texts.withColumn("titled", F.when(text.rlike(NAME), F.array_distinct(F.concat(after(HIS, False), after(HER, True)))).otherwise(none))
+
+    longer = lambda p, others: F.exists(others, lambda q: (q["her"] == p["her"]) & (q["name"] != p["name"]) & holds(q["name"], p["name"]))
+    alone = F.filter("titled", lambda p: ~p["name"].contains(" ") & ~longer(p, F.col("titled")))
+    found = found.withColumn("alone", alone)
+    given = F.concat(F.lit(rf"(?<=[\p{{L}}\p{{M}},;] )(?!(?:{HIS}|{HER}|Dr|Prof)(?!\p{{L}})){WORD} "), any_of(F.transform("alone", lambda p: p["name"])))
+    is_her = lambda n: F.exists("alone", lambda p: p["her"] & holds(n, p["name"]))
+    fuller = F.when(F.size("alone") > 0, people(F.regexp_extract_all(text, given, F.lit(0)), is_her)).otherwise(none)
+    found = found.withColumn("named", F.array_distinct(F.concat("titled", fuller)))
+
+    parts = F.filter(F.flatten(F.transform("named", lambda p: F.split(p["name"], " "))), lambda w: w.rlike(rf"^\p{{Lu}}{LETTER}"))
+    pattern = F.when(F.size("named") > 0, F.concat(F.lit(PERSONAL + "|"), any_of(F.concat(F.transform("named", lambda p: p["name"]), parts)))).otherwise(F.lit(PERSONAL))
+    return found.select(*texts.columns, F.filter("named", lambda p: ~longer(p, F.col("named"))).alias("people"), pattern.alias("pattern"))
+
+
+def entities(text: Column, pattern: Column, people: Column) -> Column:
     """Each mention in order: what stands before it, itself, its kind and its core, equal for all mentions of one.
 
-    The last element holds what follows the last mention.
+    A part of a name stands for the only person in the text who has it, or else for itself. The last
+    element holds what follows the last mention.
     """
-    gaps, found = F.split(text, PERSONAL), F.regexp_extract_all(text, F.lit(PERSONAL), F.lit(0))
+    gaps, found = F.split(text, pattern), F.regexp_extract_all(text, pattern, F.lit(0))
 
     def described(x: Column) -> Column:
         mention, before = x["mention"], x["before"]
-        script = F.when(mention.rlike(r"^\p{IsCyrillic}"), "cyrillic").otherwise("latin")
-        name = F.concat(script, F.when(before.rlike(rf"(?:^|[^\p{{L}}])(?:{HER}) $"), " her").otherwise(" his"))
+        title = lambda titles: before.rlike(rf"(?:^|[^\p{{L}}])(?:{titles}) {ACADEMIC}$")
+        her = F.when(title(HER), True).when(title(HIS), False)
+        bearers = F.filter(people, lambda p: holds(p["name"], mention) & F.coalesce(p["her"] == her, F.lit(True)))
+        person = F.when(F.size(bearers) == 1, F.get(bearers, F.lit(0))["name"]).otherwise(mention)
+        script = F.when(mention.rlike(r"\p{IsCyrillic}"), "cyrillic").otherwise("latin")
+        name = F.concat(script, F.when(F.coalesce(her, F.get(bearers, F.lit(0))["her"], F.lit(False)), " her").otherwise(" his"))
         kind = F.when(mention.contains("@"), "email").when(mention.rlike(rf"^{ADDRESS}$"), "address").when(mention.rlike("^[0-9+(]"), "number").otherwise(name)
-        core = (
-            F.when(kind == "email", F.lower(mention)).when(kind == "number", F.regexp_replace(mention, "[^0-9]", "")).otherwise(mention)
-        )
+        core = F.when(kind == "email", F.lower(mention)).when(kind == "number", F.regexp_replace(mention, "[^0-9]", "")).when(kind == "address", mention).otherwise(person)
         return F.struct(before.alias("before"), mention.alias("mention"), F.when(mention.isNotNull(), kind).alias("kind"), core.alias("core"))
 
     return F.transform(F.arrays_zip(gaps.alias("before"), found.alias("mention")), described)
@@ -130,7 +190,8 @@ def replace_personal(docs: DataFrame, key: str, id_col: str = "doc_id", text_col
     """
     text = F.col(text_col)
     rows = docs.select(F.xxhash64(id_col, text_col).alias("row"), F.col(id_col).alias("id"), text.alias("text"))
-    cut = rows.where(F.col("text").rlike(PERSONAL)).dropDuplicates(["row"]).select("row", F.posexplode(entities(F.col("text"))).alias("at", "part"))
+    personal = with_people(rows.where(F.col("text").rlike(PERSONAL)).dropDuplicates(["row"]))
+    cut = personal.select("row", F.posexplode(entities(F.col("text"), F.col("pattern"), F.col("people"))).alias("at", "part"))
     parts = written(cut.select("row", "at", "part.*"), "surrogates")
     given = distinct_surrogates(parts.where("kind is not null"), key)
     filled = parts.join(given, ["kind", "core"], "left")

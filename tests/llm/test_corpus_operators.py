@@ -200,6 +200,30 @@ def test_telephone_numbers_of_many_countries(spark):
     assert got[len(texts) - 2].n_replaced == 2 and got[len(texts) - 1].text.endswith(" 24 hours")
 
 
+def test_all_mentions_of_a_person_get_one_surrogate(spark):
+    # Invented people.
+    texts = [
+        "Frau Anna Weber kam. Frau Weber sprach. Anna Weber ging, Webers Hut blieb.",
+        "Mr. McDonald met Mr. O'Brien. McDonald left O'Brien's house with Mrs. Smith-Jones.",
+        "Frau Weber kam, und dann ging Anna Weber. Weber lachte.",
+        "Mr. Tom Brown and Mrs. Eva Brown came. Mrs. Brown spoke to Mr. Brown.",
+        "Herr Dr. Karl-Heinz von Stein. Dr. Stein, Dr. Faust",
+        "John Smith Sr. The house. The end.",
+        "Г-н Петров пришёл. Петров ушёл, Петрову звонят.",
+    ]
+    got = by_id(surrogates.replace_personal(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string"), "key"))
+    name = r"(\w+ \w+)"
+    assert re.fullmatch(rf"Frau {name} kam\. Frau \1 sprach\. \1 ging, \1s Hut blieb\.", got[0].text)
+    irish = re.fullmatch(rf"Mr\. {name} met Mr\. {name}\. \1 left \2's house with Mrs\. {name}\.", got[1].text)
+    assert irish and len({*irish.groups()}) == 3
+    again = re.fullmatch(rf"Frau {name} kam, und dann ging \1\. \1 lachte\.", got[2].text)
+    assert again and again[1] == re.match(f"Frau {name}", got[0].text)[1]
+    assert re.fullmatch(r"Mr\. (\w+) (\w+) and Mrs\. (\w+) \2 came\. Mrs\. \3 \2 spoke to Mr\. \1 \2\.", got[3].text)
+    assert re.fullmatch(rf"Herr Dr\. {name}\. Dr\. \1, Dr\. Faust", got[4].text)
+    assert got[5].text == texts[5]
+    assert re.fullmatch(rf"Г-н {name} пришёл\. \1 ушёл, \1у звонят\.", got[6].text)
+
+
 def test_surrogates_stay_distinct(spark):
     rows = [(i, f"card {i:013d}") for i in range(50)]
     found = spark.createDataFrame([("address", f"1.1.1.{i}") for i in range(200)] + [("number", f"{i:010d}") for i in range(8)], "kind string, core string")
