@@ -76,7 +76,8 @@ def chosen(words: str, number: Column) -> Column:
 def surrogate(kind: Column, core: Column, attempt: Column, key: str) -> Column:
     """The replacement of an entity's core: letters for letters and digits for digits.
 
-    People with the same surname get the same one.
+    People with the same surname get the same one. Every further attempt gives a name one more given
+    name, so there are always more replacements than names.
     """
     digest = F.sha2(F.concat_ws("|", F.lit(key), kind, core, attempt), 256)
     letter = lambda i, first: F.char(at_digest(digest, i) % 26 + ord(first))
@@ -88,7 +89,7 @@ def surrogate(kind: Column, core: Column, attempt: Column, key: str) -> Column:
     surname = F.sha2(F.concat_ws("|", F.lit(key), F.lit("surname"), F.substring_index(core, " ", -1)), 256)
     for group, names in GIVEN.items():
         parts = [chosen(SYLLABLES[group.split()[0]], at_digest(surname, i)) for i in (1, 2, 3, 4)]
-        given = chosen(names, at_digest(digest, 0))
+        given = F.array_join(F.transform(F.sequence(F.lit(0), attempt), lambda i: chosen(names, at_digest(digest, i))), " ")
         name = F.when(kind == group, F.concat(given, F.lit(" "), F.initcap(F.concat(*parts)))).otherwise(name)
     # Addresses lie in a reserved domain, each at a host of its own, so that short ones stay distinct too.
     email = F.concat(F.substring_index(reshaped, "@", 1), F.lit("@m"), F.substring(digest, 49, 8), F.lit(".example.net"))

@@ -224,6 +224,14 @@ def test_all_mentions_of_a_person_get_one_surrogate(spark):
     assert re.fullmatch(rf"Г-н {name} пришёл\. \1 ушёл, \1у звонят\.", got[6].text)
 
 
+def test_more_names_than_short_surrogates(spark, monkeypatch):
+    """With one syllable and two given names there are two surrogates of the shortest form, for forty people."""
+    monkeypatch.setattr(surrogates, "GIVEN", {"latin his": "Adam Boris"})
+    monkeypatch.setattr(surrogates, "SYLLABLES", {"latin": "bel"})
+    found = spark.createDataFrame([("latin his", f"Name{i}") for i in range(40)], "kind string, core string")
+    assert len({r.surrogate for r in surrogates.distinct_surrogates(found, "key").collect()}) == 40
+
+
 def test_surrogates_stay_distinct(spark):
     rows = [(i, f"card {i:013d}") for i in range(50)]
     found = spark.createDataFrame([("address", f"1.1.1.{i}") for i in range(200)] + [("number", f"{i:010d}") for i in range(8)], "kind string, core string")
