@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tablewright.llm import bpe, decontamination, language, multiset_fingerprint, near_duplicates, quality, repeated_passages, secret_scan, surrogates, url_filter
 
 WORDS = "river stone light garden winter letter market bridge silver morning window paper forest music harbour kitchen".split()
@@ -278,6 +279,23 @@ def test_contamination(spark, docs, texts, nothing):
     assert {r.n_hit for r in decontamination.find_contamination(docs, bench.where("false")).collect()} == {0}
 
 
+def test_pipeline_stages_with_missing_and_repeated_ids(spark, tmp_path):
+    # Invented texts and credentials.
+    item, copied, secret = prose(2, 40), prose(8, 90), "password = hunter2hunter2 " + prose(9, 50)
+    rows = [(None, item), (None, copied), (7, copied), (7, copied), (9, copied + " end"), (None, secret), (5, secret), (5, secret), (5, secret), (1, prose(10, 60)), (None, None)]
+    docs = spark.createDataFrame([(i, t, "s", len(t or "")) for i, t in rows], "doc_id long, text string, source string, n_chars long")
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    left = lambda stage, folder=tmp_path: sorted(((r.doc_id, r.text) for r in stage(spark, docs, str(folder)).collect()), key=str)
+
+    for label, n in ((0, 0), (1, len(rows))):
+        spark.createDataFrame([(1, label), (7, label)], "doc_id long, quality int").write.parquet(f"{tmp_path}/{label}/labels.parquet")
+        assert len(left(corpus_pipeline.keep_good, tmp_path / str(label))) == n
+    assert left(corpus_pipeline.keep_one_of_each) == sorted([(None, item), (7, copied), (5, secret), (1, prose(10, 60)), (None, None)], key=str)
+    assert left(corpus_pipeline.drop_benchmark_copies) == sorted(rows[1:], key=str)
+    masked = left(corpus_pipeline.mask_secrets)
+    assert len(masked) == len(rows) and sum("[SECRET]" in (t or "") for _, t in masked) == 4 and "hunter2" not in str(masked)
+
+
 def test_url_rules(spark):
     urls = ["http://a.example.org/es/x", "https://EXAMPLE.org/en/12?q", "http://x.org", "http://x.org/", "ftp://notexample.org/es/", "http://b.com/de/#f", "b.com/de/", None, "", "http://b.com/de"]
     pages = spark.createDataFrame([*enumerate(urls), (0, urls[0])], "page_id long, url string")
