@@ -26,7 +26,7 @@ from tablewright.operators.graph import linked_groups
 
 REGISTERS = 256
 MANTISSA_BITS = 10
-BAND_SIZE = 7  # 36 bands: a pair at similarity 0.85 misses all of them once in a million
+MISSED = 1e-6  # the share of pairs right at the threshold that may agree in no band
 FILLED = 1 << 15  # marks registers that no shingle picked
 #: Share of registers that agree by chance, for two texts of about equal size.
 CHANCE = 0.17 / (1 << MANTISSA_BITS)
@@ -36,6 +36,12 @@ BLOCK_SHINGLES = 2_000_000
 REGISTER_SEEDS = mixed(np.arange(REGISTERS, dtype=np.uint64)) | np.uint64(1)
 
 
+def band_size(percent: int) -> int:
+    """The most registers a band can have without missing more than MISSED; below 6 % even single ones miss more."""
+    chance = lambda size: (1 - (percent / 100) ** size) ** (REGISTERS // size)
+    return max((size for size in range(1, 17) if chance(size) <= MISSED), default=1)
+
+
 def shingle_sets(data: np.ndarray, bounds: np.ndarray, size: int) -> Iterator[np.ndarray]:
     """The sorted distinct shingle hashes of each text; a text of fewer words is one shingle."""
     data = LOWER_ASCII[data]
@@ -244,9 +250,10 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """
     rows = written(sketches(docs, id_col, text_col, shingle_size), "near_duplicates")
     sets = written(rows.where("n_shingles > 0").groupBy("digest").agg(F.min("id").alias("id"), F.first("registers").alias("registers"), F.first("n_shingles").alias("n_shingles")), "near_duplicates")
-    width = 2 * BAND_SIZE
+    size = band_size(percent)
+    width = 2 * size
     keys = F.transform(
-        F.sequence(F.lit(0), F.lit(REGISTERS // BAND_SIZE - 1)), lambda i: F.xxhash64(i, F.substring("registers", i * width + 1, F.lit(width)))
+        F.sequence(F.lit(0), F.lit(REGISTERS // size - 1)), lambda i: F.xxhash64(i, F.substring("registers", i * width + 1, F.lit(width)))
     )
     bands = sets.where("id is not null").select("id", F.explode(keys).alias("band"))
     shared = bands.groupBy("band").agg(F.min("id").alias("lowest"), F.count("*").alias("texts")).where("texts > 1").drop("texts")

@@ -85,6 +85,15 @@ def test_near_duplicates(docs, texts, nothing, size, percent):
     assert near_duplicates.near_duplicate_groups(nothing).count() == 0
 
 
+def test_pairs_at_a_low_threshold_are_found(spark):
+    """Two hundred pairs with just over half of their words in common, each pair with words of its own."""
+    texts = [" ".join(f"p{i}w{j}" for j in range(at, at + 150)) for i in range(200) for at in (0, 48)]
+    df = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    got = near_duplicates.near_duplicate_groups(df, shingle_size=1, percent=50)
+    assert {r.doc_id: r.component_id for r in got.collect()} == {i: i // 2 * 2 for i in range(400)}
+    assert [near_duplicates.band_size(p) for p in (85, 80, 50, 1)] == [7, 5, 2, 1]
+
+
 def test_copies_around_the_threshold_in_many_blocks(spark, monkeypatch):
     """Sixty copies of one text, each with a few words of its own: some are linked, many are just too different."""
     monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", 7)
