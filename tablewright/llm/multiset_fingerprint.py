@@ -5,7 +5,7 @@ lane by lane modulo a power of two. The order of paragraphs does not matter, and
 in or taken out by adding or subtracting its vector.
 
 The vector has two parts. Eight lanes of 64 bits depend on the whole paragraph, so that two documents
-share them only when their paragraphs are the same. In 128 lanes of 16 bits each pair of neighbouring
+share them only when their paragraphs are the same. In 128 lanes of 32 bits each pair of neighbouring
 words adds or subtracts one, so that the difference of two fingerprints grows with what differs.
 """
 
@@ -48,7 +48,7 @@ def paragraph_sums(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np
     lanes = text * LIKENESS_LANES + (pairs >> np.uint64(57)).astype(np.int64)
     signs = 1.0 - 2.0 * (pairs & np.uint64(1)).astype(np.float64)
     likeness = np.bincount(lanes, signs, n * LIKENESS_LANES).reshape(n, LIKENESS_LANES)
-    return strict, likeness.astype(np.int64).astype(np.uint16)
+    return strict, likeness.astype(np.int64).astype(np.uint32)
 
 
 @F.arrow_udf(BinaryType())
@@ -63,7 +63,7 @@ def fingerprint(texts: pa.Array) -> pa.Array:
 
 def _lanes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     raw = np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(len(column), -1)
-    return raw[:, : 8 * STRICT_LANES].copy().view(np.uint64), raw[:, 8 * STRICT_LANES :].copy().view(np.uint16)
+    return raw[:, : 8 * STRICT_LANES].copy().view(np.uint64), raw[:, 8 * STRICT_LANES :].copy().view(np.uint32)
 
 
 def _joined(strict: np.ndarray, likeness: np.ndarray) -> pa.Array:
@@ -91,7 +91,7 @@ def likeness(a: pa.Array, b: pa.Array) -> pa.Array:
     The squared length of a difference of lanes estimates how many pairs are in one document alone.
     """
     (s, l), (t, m) = _lanes(a), _lanes(b)
-    length = lambda lanes: np.square(lanes.view(np.int16).astype(np.float64)).sum(axis=1)
+    length = lambda lanes: np.square(lanes.view(np.int32).astype(np.float64)).sum(axis=1)
     shared = 1 - length(l - m) / np.maximum(length(l) + length(m), 1)
     return pa.array(np.where((s == t).all(axis=1) & (l == m).all(axis=1), 1.0, np.clip(shared, 0, 0.999)))
 

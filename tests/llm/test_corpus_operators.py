@@ -124,6 +124,13 @@ def test_fingerprints_ignore_order_and_take_changes(spark):
     assert out.less == out.r and out.more == out.w
 
 
+def test_likeness_of_one_line_repeated_many_times(spark):
+    line = F.lit("one line\n")
+    long, short = (multiset_fingerprint.fingerprint(F.repeat(line, F.lit(n))) for n in (100_000, 75_000))
+    both = spark.range(1).select(long.alias("x"), short.alias("y"))
+    assert both.select(multiset_fingerprint.likeness("x", "y").alias("near")).first().near == pytest.approx(0.96, abs=0.001)
+
+
 def test_next_document_is_found_across_blocks(docs, texts, nothing):
     rows, window = multiset_fingerprint.beside_next(docs, "doc_id", "text")
     got = {r.id: r.next for r in rows.withColumn("next", F.lead("text").over(window)).where("not extra").collect()}
