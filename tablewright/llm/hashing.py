@@ -81,3 +81,9 @@ def words_of(data: np.ndarray, bounds: np.ndarray, in_word: np.ndarray) -> tuple
     starts[cut] = stops[cut] = True
     starts, stops = np.flatnonzero(starts), np.flatnonzero(stops)
     return starts, stops, np.searchsorted(starts, bounds)
+
+
+def word_values(data: np.ndarray, starts: np.ndarray, stops: np.ndarray, in_word: np.ndarray) -> pa.LargeBinaryArray:
+    """The words that `words_of` found, as an array of their bytes."""
+    ends = np.concatenate(([0], np.cumsum(stops - starts)))
+    return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(ends), pa.py_buffer(data[in_word[data]])])
