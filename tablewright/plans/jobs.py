@@ -15,10 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.operators import activity as act
-from tablewright.operators import graph, history, quality, reconcile, sketches
+from tablewright.operators import asof, changes, graph, history, quality, reconcile, sketches
 from tablewright.operators.conform import conform_to_schema, rejected_rows
-from tablewright.operators.latest import latest_account_state, latest_repository_state
+from tablewright.operators.latest import latest_account_state, latest_repository_state, snapshot_candidates
 from tablewright.plans import loads, tables
+from tablewright.sources import mysql_files
 from tablewright.sources.feeds import (
     ACCOUNT_RENAMES,
     ACCOUNT_SNAPSHOTS,
@@ -204,6 +205,44 @@ def incremental_batch_load_with_restart(spark: SparkSession, source_dir: str) ->
     return loads.incremental_batch_load(spark, db, accounts)
 
 
+def _account_candidates(spark, d):
+    return snapshot_candidates(_accounts(spark, d), USERS, ACCOUNT_RENAMES, "users_id")
+
+
+def account_change_feed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every insert, update and deletion that each batch causes in users, kept in a table by batch."""
+    name = tables.qualified(new_database(spark, "account_change_feed"), "users_changes")
+    feed = changes.batch_changes(_account_candidates(spark, source_dir), USERS, "users_id")
+    feed.hint("rebalance", "batch_id").write.partitionBy("batch_id").saveAsTable(name)
+    return spark.table(name).select("batch_id", "operation", *USERS.names)
+
+
+def mysql_bulk_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load files and a script that recreate users and repositories on a MySQL server; returns the lines."""
+    sources = {
+        USERS.name: loads.accepted_live_rows(_accounts(spark, source_dir), USERS, ACCOUNT_RENAMES),
+        REPOSITORIES.name: loads.accepted_live_rows(_repos(spark, source_dir), REPOSITORIES, REPO_RENAMES),
+    }
+    specs = sorted(specs_from_frame(read_feed(spark, source_dir, COLUMN_SPECS)), key=lambda s: s.name, reverse=True)
+    return mysql_files.write_bulk_export(spark, sources, specs, "github_data", run_dir(spark, "mysql_bulk_export"))
+
+
+def mysql_incremental_update(spark: SparkSession, source_dir: str, up_to_batch: int | None = None) -> DataFrame:
+    """MySQL statements that bring a users table loaded up to a batch (default: the median one) up to date.
+
+    The statements are also written as script files, deletions first.
+    """
+    accounts = _accounts(spark, source_dir)
+    if up_to_batch is None:
+        up_to_batch = accounts.select("batch_id").distinct().agg(F.expr("cast(percentile_disc(0.5) within group (order by batch_id) as long)")).first()[0]
+    found = changes.changes_since(_account_candidates(spark, source_dir), USERS, "users_id", up_to_batch or 0)
+    folder = run_dir(spark, "mysql_incremental_update")
+    mysql_files.update_statements(found, USERS, "users_id").write.parquet(f"{folder}/statements")
+    statements = spark.read.parquet(f"{folder}/statements")
+    mysql_files.write_update_script(statements, "users_id", f"{folder}/script")
+    return statements
+
+
 # ------------------------------------------------------------ latest state and history
 
 
@@ -331,6 +370,16 @@ def complete_users_from_all_sources(spark: SparkSession, source_dir: str) -> Dat
     return reconcile.complete_users(_accounts(spark, source_dir), _activity(spark, source_dir))
 
 
+def activity_with_account_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each event with its actor's account as last fetched before it."""
+    return asof.activity_with_account_state(_activity(spark, source_dir), _accounts(spark, source_dir))
+
+
+def repository_owner_links(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each live repository with the id of the account that owns it."""
+    return asof.repository_owner_links(_repos(spark, source_dir), _accounts(spark, source_dir))
+
+
 def orphan_activity_repos(spark: SparkSession, source_dir: str) -> DataFrame:
     """Repositories seen in activity that no repository snapshot has."""
     return reconcile.orphan_activity_repos(_activity(spark, source_dir), _repos(spark, source_dir))
