@@ -103,7 +103,8 @@ def conform_to_schema(
     texts = value_texts(df, spec, renames)
     projected = conformed_columns(df, spec, renames) + [F.col(f"`{k}`") for k in keep]
     if on_invalid == "keep":
-        return df.select(*projected)
+        fitting = [F.when(rules.value_ok(c, t), stored).alias(c.name) for (c, t), stored in zip(texts, projected)]
+        return df.select(*fitting, *projected[len(texts) :])
     if on_invalid == "drop":
         return df.filter(~has_rejection(df, spec, renames)).select(*projected)
     # Fail mode: the first rejected column of the row, in declared order, names the error.

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.operators import activity as act
-from tablewright.operators import asof, changes, graph, history, quality, reconcile, sketches
+from tablewright.operators import asof, changes, graph, history, quality, reconcile, sessions, sketches
 from tablewright.operators.conform import conform_to_schema, rejected_rows
 from tablewright.operators.latest import latest_account_state, latest_repository_state, snapshot_candidates
 from tablewright.plans import loads, tables
@@ -380,6 +380,16 @@ def repository_owner_links(spark: SparkSession, source_dir: str) -> DataFrame:
     return asof.repository_owner_links(_repos(spark, source_dir), _accounts(spark, source_dir))
 
 
+def actor_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each actor's activity in sessions, separated by pauses of over 30 minutes."""
+    return sessions.actor_sessions(_activity(spark, source_dir))
+
+
+def refetch_plan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accounts and repositories to fetch next, because their last fetch is missing or outdated."""
+    return sessions.refetch_plan(_activity(spark, source_dir), _accounts(spark, source_dir), _repos(spark, source_dir))
+
+
 def orphan_activity_repos(spark: SparkSession, source_dir: str) -> DataFrame:
     """Repositories seen in activity that no repository snapshot has."""
     return reconcile.orphan_activity_repos(_activity(spark, source_dir), _repos(spark, source_dir))

@@ -12,12 +12,12 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablewright.operators.conform import conform_to_schema, has_rejection, rejected_rows
-from tablewright.operators.latest import live_rows, merge_state, snapshot_candidates
+from tablewright.operators.latest import GONE, merge_state, snapshot_candidates
 from tablewright.plans.tables import (
     create_database,
     create_table_if_absent,
@@ -74,12 +74,20 @@ def full_refresh_load(
 # ---------------------------------------------------------------- merges
 
 
-def _state_versions(spark: SparkSession, db: str, prefix: str) -> list[int]:
-    out = []
-    for t in spark.catalog.listTables(db):
-        if t.name.startswith(prefix + "_v") and t.name[len(prefix) + 2 :].isdigit():
-            out.append(int(t.name[len(prefix) + 2 :]))
-    return sorted(out)
+BUCKETS = 64
+
+
+def _merge_state_table(spark: SparkSession, db: str, spec: TableSpec, key: str, buckets: int) -> tuple[str, Column]:
+    """The state table, created if absent, and the bucket of a key. A table keeps its number of buckets."""
+    name = f"_{spec.name}_merge_state"
+    create_database(spark, db)
+    if not table_exists(spark, db, name):
+        spark.sql(
+            f"CREATE TABLE {qualified(db, name)} ({spec.ddl_columns()}, fetched_at TIMESTAMP, record_id BIGINT, http_status INT, bucket INT) "
+            f"USING parquet PARTITIONED BY (bucket) TBLPROPERTIES ('merge.buckets' = '{buckets}')"
+        )
+    held = spark.sql(f"SHOW TBLPROPERTIES {qualified(db, name)} ('merge.buckets')").first().value
+    return name, F.pmod(F.xxhash64(key), F.lit(int(held))).cast("int").alias("bucket")
 
 
 def merge_batches(
@@ -90,24 +98,25 @@ def merge_batches(
     candidates: DataFrame,
     batch_ids: Sequence[int] | None = None,
     one_merge: bool = True,
+    buckets: int = BUCKETS,
 ) -> DataFrame:
     """Merge candidate rows of the given fetch batches into ``db.<spec.name>``.
 
     The merge state (declared columns plus ordering columns and status, 404
-    winners kept as tombstones) lives in versioned tables of ``db`` and is
-    carried across runs, so a later run merges only new batches into it.
+    winners kept as tombstones) is a table partitioned by a hash of the key,
+    and ``db.<spec.name>`` is the view of its live rows. A merge reads and
+    rewrites only the buckets whose keys the batches hold, so choose
+    ``buckets`` for a new state well above the keys of a usual batch.
+
     Because the winner per key is the greatest (fetched_at, record_id)
     whatever batch brings it, merging batches one by one in ascending order
     and merging them together give the same state; ``one_merge`` (default)
     merges all given batches in a single aggregation, otherwise one
-    aggregation runs per batch. Re-merging a batch changes nothing. The
-    declared table is then replaced by the live rows of the state.
-    Returns the table read back.
+    aggregation runs per batch. Re-merging a batch changes nothing, so a
+    merge that was stopped is completed by running it again.
     """
-    prefix = f"_{spec.name}_merge_state"
-    versions = _state_versions(spark, db, prefix)
-    version = versions[-1] if versions else 0
-    current = spark.table(qualified(db, f"{prefix}_v{version}")) if version else None
+    name, bucket = _merge_state_table(spark, db, spec, key, buckets)
+    state = spark.table(qualified(db, name))
     if one_merge:
         groups = [None if batch_ids is None else list(batch_ids)]
     else:
@@ -116,15 +125,16 @@ def merge_batches(
         groups = [[b] for b in batch_ids]
     for group in groups:
         rows = candidates if group is None else candidates.where(F.col("batch_id").isin(group))
-        merged = merge_state(current, rows, spec, key)
-        version += 1
-        merged.write.mode("overwrite").format("parquet").saveAsTable(qualified(db, f"{prefix}_v{version}"))
-        if version > 1:
-            spark.sql(f"DROP TABLE IF EXISTS {qualified(db, f'{prefix}_v{version - 1}')}")
-        current = spark.table(qualified(db, f"{prefix}_v{version}"))
-    create_table_if_absent(spark, db, spec)
-    if current is not None:
-        insert_rows(live_rows(current, spec), db, spec, overwrite=True)
+        held = None
+        if not state.isEmpty():
+            touched = [r.bucket for r in rows.select(bucket).distinct().collect()]
+            held = state.where(F.col("bucket").isin(touched))
+        merged = merge_state(held, rows, spec, key).select("*", bucket)
+        _overwrite_partitions(spark, db, name, merged.hint("rebalance", "bucket"), "bucket")
+        spark.catalog.refreshTable(qualified(db, name))
+        state = spark.table(qualified(db, name))
+    columns = ", ".join(f"`{c}`" for c in spec.names)
+    spark.sql(f"CREATE VIEW IF NOT EXISTS {qualified(db, spec.name)} AS SELECT {columns} FROM {qualified(db, name)} WHERE http_status <> {GONE}")
     return spark.table(qualified(db, spec.name))
 
 
@@ -176,10 +186,10 @@ def _ensure_batch_tables(spark: SparkSession, db: str) -> None:
     )
 
 
-def _overwrite_batches(spark: SparkSession, db: str, table: str, rows: DataFrame) -> None:
-    """Replace the partitions of the batches present in ``rows`` (which end with ``batch_id``).
+def _overwrite_partitions(spark: SparkSession, db: str, table: str, rows: DataFrame, column: str = "batch_id") -> None:
+    """Replace the partitions present in ``rows``, which end with the partition column.
 
-    Partitions of other batches stay as they are, so replaying a batch
+    Other partitions stay as they are, so replaying a batch
     replaces its rows and never doubles them.
     """
     view = f"_batch_rows_{uuid.uuid4().hex[:12]}"
@@ -189,7 +199,7 @@ def _overwrite_batches(spark: SparkSession, db: str, table: str, rows: DataFrame
     spark.conf.set(key, "dynamic")
     try:
         cols = ", ".join(f"`{c}`" for c in rows.columns)
-        spark.sql(f"INSERT OVERWRITE TABLE {qualified(db, table)} PARTITION (batch_id) SELECT {cols} FROM {view}")
+        spark.sql(f"INSERT OVERWRITE TABLE {qualified(db, table)} PARTITION ({column}) SELECT {cols} FROM {view}")
     finally:
         spark.conf.set(key, previous)
         spark.catalog.dropTempView(view)
@@ -225,13 +235,13 @@ def incremental_batch_load(
     for start in range(0, len(todo), step):
         ids = todo[start : start + step]
         rows = accounts.where(F.col("batch_id").isin(ids))
-        _overwrite_batches(
+        _overwrite_partitions(
             spark,
             db,
             "users_by_batch",
             conform_to_schema(rows.where(F.col("http_status") == LIVE), USERS, "drop", ACCOUNT_RENAMES, keep=["batch_id"]),
         )
-        _overwrite_batches(
+        _overwrite_partitions(
             spark,
             db,
             "users_rejected_by_batch",
