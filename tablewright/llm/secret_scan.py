@@ -76,8 +76,7 @@ def scan_secrets(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id"
 
     values = found.select("row", "repo", "owner", F.explode("spans").alias("span")).select("*", "span.value")
     # Every step sums up before it shuffles, so a value copied into a third of all rows stays small.
-    by_owner = values.groupBy("value", "owner", "repo").agg(F.lit(1).alias("one")).groupBy("value", "owner").agg(F.count("one").alias("repos"))
-    held = by_owner.groupBy("value").agg(F.count("repos").alias("owners"), F.sum("repos").alias("repos"))
+    held = values.groupBy("value").agg(*[F.countDistinct(F.struct(c)).alias(f"{c}s") for c in ("owner", "repo")])
     judged = values.join(held, "value").select(
         "row", F.struct("span.start", "span.kind", "span.end", "owners", "repos", (F.col("owners") <= few_owners).alias("live")).alias("span")
     )
@@ -102,9 +101,12 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 def mask_secrets(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id", owner_col: str = "source", mask: str = "[SECRET]") -> DataFrame:
     """The same rows with every reported span replaced by `mask`; ids must be unique and not NULL."""
-    found = scan_secrets(docs, text_col, id_col, id_col, owner_col).where(F.size("found") > 0).select(F.col(id_col).alias("secret_id"), "found")
+    spans, key = "found", "secret_id"
+    while {spans, key} & {*docs.columns}:
+        spans, key = f"{spans}_", f"{key}_"
+    found = scan_secrets(docs, text_col, id_col, id_col, owner_col).where(F.size("found") > 0).select(F.col(id_col).alias(key), F.col("found").alias(spans))
     cut = F.aggregate(
-        "found",
+        spans,
         F.struct(F.lit(0).alias("at"), F.lit("").alias("text")),
         lambda acc, s: F.struct(
             F.greatest(acc["at"], s["end"]).alias("at"),
@@ -113,5 +115,5 @@ def mask_secrets(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id"
         ),
         lambda acc: F.concat(acc["text"], F.substring(F.col(text_col), acc["at"] + 1, F.length(text_col))),
     )
-    masked = docs.join(found, docs[id_col] == found["secret_id"], "left").withColumn(text_col, F.when(F.col("found").isNull(), F.col(text_col)).otherwise(cut))
+    masked = docs.join(found, docs[id_col] == found[key], "left").withColumn(text_col, F.when(F.col(spans).isNull(), F.col(text_col)).otherwise(cut))
     return masked.select(*docs.columns)
