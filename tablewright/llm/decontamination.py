@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.llm.tables import read_table
+from tablewright.llm.tables import read_table, row_key
 
 NOT_WORD = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -61,7 +61,7 @@ def find_contamination(
     places = windows.select("window", "size", "items", F.posexplode(F.split("window", " ")).alias("offset", "word")).withColumn("word", F.lower("word"))
     vocabulary = places.select("word").distinct()
     n_windows, n_words = windows.count(), vocabulary.count()
-    rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(id_col, text_col).alias("row"), cut_words(F.coalesce(F.col(text_col), F.lit(""))).alias("words"))
+    rows = docs.select(F.col(id_col).alias("id"), row_key(id_col, text_col).alias("row"), cut_words(F.coalesce(F.col(text_col), F.lit(""))).alias("words"))
 
     # How common the benchmark's words are in all documents decides which word of a window is joined.
     # `lower` also changes letters beyond Z, which can only join more; the comparison below is exact.

@@ -57,16 +57,22 @@ class Lattice:
                 right = pieces[found] == hashes[words]
                 self.steps.append((start, stop, words[right], found[right]))
 
-    def forward(self, chances: np.ndarray) -> np.ndarray:
-        """Sums over all cuts of each word's first bytes: by bytes, word and language."""
+    def forward(self, chances: np.ndarray, scale: float = 1.0) -> np.ndarray:
+        """Sums over all cuts of each word's first bytes, times `scale` for each byte: by bytes, word and language."""
         sums = np.zeros((self.reach + 1, self.n, chances.shape[1]))
         sums[0] = 1
         for start, stop, words, found in self.steps:
-            sums[stop, words] += sums[start, words] * chances[found]
+            sums[stop, words] += sums[start, words] * (chances[found] * scale ** (stop - start))
         return sums
 
-    def word_chances(self, chances: np.ndarray) -> np.ndarray:
-        return self.forward(chances)[self.sizes, np.arange(self.n)]
+    def word_logs(self, chances: np.ndarray) -> np.ndarray:
+        """Log probabilities of the words by language.
+
+        A long word of rare pieces can be less likely than the smallest number. So each byte counts for
+        about the root of the rarest piece's odds, which is taken out again after the logarithm.
+        """
+        scale = 2.0 ** np.round(-np.log2(chances.min()) / 2)
+        return np.log(self.forward(chances, scale)[self.sizes, np.arange(self.n)]) - self.sizes[:, None] * np.log(scale)
 
     def piece_counts(self, n_pieces: int, weights: np.ndarray) -> np.ndarray:
         """Expected uses of each piece when all pieces are alike: by column of the words' weights."""
@@ -176,7 +182,7 @@ class WordLogs:
         out[known] = self.logs[at[known]]
         new = np.flatnonzero(~known)
         for part, lattice in lattices(words.prefix, words.starts[new], words.sizes[new], self.pieces):
-            out[new[part]] = np.log(lattice.word_chances(self.chances))
+            out[new[part]] = lattice.word_logs(self.chances)
         if len(self.hashes) < WORDS_CACHED:
             self.hashes, self.logs = np.insert(self.hashes, at[new], words.hashes[new]), np.insert(self.logs, at[new], out[new], axis=0)
         return out
@@ -198,9 +204,8 @@ def identify_languages(docs: DataFrame, model: dict[str, np.ndarray], pieces: np
         best, score = [], []
         for _, _, data, bounds in text_chunks(texts):
             words = ChunkWords(data, bounds)
-            sums = np.zeros((len(words.kind) + 1, len(langs)))
-            np.cumsum(logs[0].of(words)[words.kind], axis=0, out=sums[1:])
-            totals = np.diff(sums[words.first], axis=0)
+            known, text = logs[0].of(words), np.repeat(np.arange(len(bounds) - 1), np.diff(words.first))
+            totals = np.stack([np.bincount(text, known[words.kind, k], len(bounds) - 1) for k in range(len(langs))], axis=1)
             best.append(totals.argmax(axis=1))
             score.append(1 / np.exp(totals - totals.max(axis=1, keepdims=True)).sum(axis=1))
         best, score = (np.concatenate(x) if x else np.zeros(0, int) for x in (best, score))

@@ -188,7 +188,10 @@ def joined(labels: np.ndarray, a: int, others: np.ndarray) -> np.ndarray:
 
 
 def likely_families(texts: DataFrame, percent: int) -> DataFrame:
-    """Texts with a likely partner in their block, as pairs (`a`, `b`) with one text of those they lead to."""
+    """Texts with a likely partner in their block, as pairs (`a`, `b`) with the smallest text that they lead to.
+
+    Blocks that hold much the same texts then mostly repeat the same pairs, of which one is returned.
+    """
 
     def met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in whole_blocks(batches):
@@ -198,10 +201,13 @@ def likely_families(texts: DataFrame, percent: int) -> DataFrame:
                     partnered[a] = partnered[others] = True
                     joined(labels, a, others)
             if partnered.any():
-                ids = block.column("id").to_numpy()
-                yield pa.RecordBatch.from_arrays([pa.array(ids[partnered]), pa.array(ids[labels[partnered]])], ["a", "b"])
+                ids = block.column("id").to_numpy()[partnered]
+                families, family = np.unique(labels[partnered], return_inverse=True)
+                least = np.full(len(families), np.iinfo(np.int64).max)
+                np.minimum.at(least, family, ids)
+                yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(least[family])], ["a", "b"])
 
-    return texts.repartition("block").sortWithinPartitions("block").mapInArrow(met, "a long, b long")
+    return texts.repartition("block").sortWithinPartitions("block").mapInArrow(met, "a long, b long").where("a <> b").distinct()
 
 
 def links_between(texts: DataFrame, percent: int) -> DataFrame:

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.llm.tables import read_table, written
+from tablewright.llm.tables import read_table, row_key, written
 
 HIS, HER = r"Mr\.?|Herrn?|Monsieur|Señor|Sr\.|Г-н", r"Mrs\.?|Ms\.?|Frau|Madame|Mme|Señora|Sra\.|Г-жа"
 EMAIL = r"[A-Za-z0-9][A-Za-z0-9._%+-]*@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}"
@@ -190,7 +190,7 @@ def replace_personal(docs: DataFrame, key: str, id_col: str = "doc_id", text_col
     are, and repeated rows get equal results. An address keeps its local part's format only.
     """
     text = F.col(text_col)
-    rows = docs.select(F.xxhash64(id_col, text_col).alias("row"), F.col(id_col).alias("id"), text.alias("text"))
+    rows = docs.select(row_key(id_col, text_col).alias("row"), F.col(id_col).alias("id"), text.alias("text"))
     personal = with_people(rows.where(F.col("text").rlike(PERSONAL)).dropDuplicates(["row"]))
     cut = personal.select("row", F.posexplode(entities(F.col("text"), F.col("pattern"), F.col("people"))).alias("at", "part"))
     parts = written(cut.select("row", "at", "part.*"), "surrogates")

@@ -8,6 +8,7 @@ with the list removes its false positives.
 
 from __future__ import annotations
 
+import json
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -51,20 +52,18 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", id_co
     rules = rules.where("host is not null and path is not null").select(
         "host", "path", "verdict", F.concat("host", "path").alias("rule"), F.size(F.split("host", r"\.")).alias("labels"), F.length("path").alias("reach")
     )
-    # Distinct shapes are at most the label counts times the path lengths that rules have.
-    shapes = [tuple(r) for r in rules.select("labels", "reach").distinct().collect()]
+    # Distinct shapes are at most the label counts times the path lengths that rules have. They enter the
+    # plan as one constant, so its size doesn't depend on the list.
+    found = json.dumps([[*r] for r in rules.select("labels", "reach").distinct().collect()])
+    shapes = F.from_json(F.lit(found), "array<array<int>>")
     blocks = max(1, rules.count() // RULES_PER_BLOCK)
 
     host = F.translate(url_part(F.col(url_col), 1), UPPER, LOWER)
     judged = pages.select(F.col(id_col), host.alias("host"), url_part(F.col(url_col), 2).alias("path"))
-    proposed = F.array(*[
-        F.when(
-            (F.size(F.split("host", r"\.")) >= labels) & (F.length("path") >= reach),
-            F.concat(F.substring_index("host", ".", -labels), F.substring("path", 1, reach)),
-        )
-        for labels, reach in shapes
-    ]) if shapes else F.array().cast("array<string>")
-    keys = judged.select("host", "path").distinct().select("host", "path", F.explode(proposed).alias("rule")).where("rule is not null")
+    fitting = F.filter(shapes, lambda s: (F.col("labels") >= s[0]) & (F.col("size") >= s[1]))
+    proposed = F.transform(fitting, lambda s: F.concat(F.call_function("substring_index", "host", F.lit("."), -s[0]), F.substring("path", F.lit(1), s[1])))
+    urls = judged.select("host", "path").distinct().select("*", F.size(F.split("host", r"\.")).alias("labels"), F.length("path").alias("size"))
+    keys = urls.select("host", "path", F.explode(proposed).alias("rule"))
 
     block, bits = block_and_bits(F.col("rule"), blocks)
     listed = rules.select(block.alias("block"), bits.alias("bits")).groupBy("block").agg(F.bit_or("bits").alias("filter"))

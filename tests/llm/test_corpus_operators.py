@@ -148,7 +148,21 @@ def test_languages_from_all_segmentations():
     chances = np.array([[next(known[p] for p, h in hashes.items() if h == int(x))] for x in pieces])
     cuts = lambda w: 1.0 if not w else sum(c * cuts(w[len(p) :]) for p, c in known.items() if w.startswith(p))
     lattice = language.Lattice(prefix, np.array([0]), np.array([4]), pieces)
-    assert lattice.word_chances(chances)[0, 0] == pytest.approx(cuts(b"abab"))
+    assert np.exp(lattice.word_logs(chances))[0, 0] == pytest.approx(cuts(b"abab"))
+
+
+def test_unlikely_words_leave_other_texts_alone(spark):
+    """Piece counts as large as those of a huge corpus make rare words all but impossible."""
+    pieces = language.piece_hashes(language.default_vocabulary())
+    examples = spark.createDataFrame([("en", "the language of the house and the garden"), ("de", "die Sprache des Hauses und der Garten")], "lang string, text string")
+    counted = language.learn_pieces(examples, pieces)
+    model = {lang: (c - c.min()) * 1e15 + language.SMOOTHING for lang, c in counted.items()}
+    model = {lang: c / c.sum() for lang, c in model.items()}
+    texts = ["the garden of the house", "𐌲𐌿𐍄𐌹𐍃𐌺𐌰𐍂𐌰𐌶𐌳𐌰", "the garden of the house", "der Garten des Hauses"]
+    found = lambda some: [r.f for r in spark.createDataFrame([(t,) for t in some], "text string").coalesce(1).select(language.identify_languages(examples, model, pieces).alias("f")).collect()]
+    together = found(texts)
+    assert [f.lang_pred for f in together[::2]] == ["en", "en"] and together[3].lang_pred == "de"
+    assert all(0.5 <= f.score <= 1 for f in together) and together == [found([t])[0] for t in texts]
 
 
 def test_languages_on_odd_texts(docs, nothing):
@@ -291,6 +305,8 @@ def test_contamination(spark, docs, texts, nothing):
                     hit |= {*range(j, j + len(window))}
                     held.add(item)
         assert (got[i].n_words, got[i].n_hit, got[i]["items"]) == (len(words), len(hit), sorted(held)), i
+    again = spark.createDataFrame([(None, texts[0]), (None, prose(2, 60)), (None, None), (7, None), (7, prose(2, 60))], "doc_id long, text string")
+    assert sorted(r.n_hit for r in decontamination.find_contamination(again, bench.where("item_id = 1")).collect())[-2:] == [60, 60]
     assert decontamination.find_contamination(nothing, bench).count() == 0
     assert {r.n_hit for r in decontamination.find_contamination(docs, bench.where("false")).collect()} == {0}
 
@@ -324,6 +340,17 @@ def test_url_rules(spark):
     assert {r.verdict for r in url_filter.judge_urls(pages, spark.sql(url_filter.SECTION_RULES).where("false")).collect()} == {"allow"}
 
 
+def test_long_url_lists_of_many_shapes(spark):
+    chance = random.Random(3)
+    path = lambda n: "/" + "".join(chance.choice("ab") for _ in range(n))
+    rules = sorted({(chance.choice(["com", "a.com", "b.a.com", "org"]), path(n % 300), "block") for n in range(3000)})
+    urls = [f"http://{chance.choice(['b.a.com', 'x.org', 'a.com', 'net'])}{chance.choice(rules)[1]}{path(2)}" for _ in range(300)]
+    got = url_filter.judge_urls(spark.createDataFrame([*enumerate(urls)], "page_id long, url string"), spark.createDataFrame(rules, "host string, path string, verdict string"))
+    for r in got.collect():
+        fits = [(len(h + p), len(h), h + p) for h, p, _ in rules if f".{r.host}".endswith(f".{h}") and r.path.startswith(p)]
+        assert r.rule == (max(fits)[2] if fits else None), urls[r.page_id]
+
+
 def test_quality_on_held_out_labels(spark, sf01, docs, nothing):
     scored = quality.document_quality(spark, sf01).join(spark.read.parquet(os.path.join(sf01, "labels.parquet")), "doc_id").where("held_out")
     right, n = scored.agg(F.avg((F.col("predicted") == F.col("quality")).cast("int")), F.count("*")).first()
