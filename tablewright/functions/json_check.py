@@ -41,13 +41,13 @@ def strict_object(text: Column) -> Column:
     )
 
 
-def _refuse_constant(name: str):
+def refuse_constant(name: str):
     raise ValueError(name)
 
 
 def _is_object(s: str) -> bool:
     try:
-        return isinstance(json.loads(s, parse_constant=_refuse_constant, parse_int=str, parse_float=str), dict)
+        return isinstance(json.loads(s, parse_constant=refuse_constant, parse_int=str, parse_float=str), dict)
     except (ValueError, RecursionError):
         return False
 

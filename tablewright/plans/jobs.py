@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.operators import activity as act
-from tablewright.operators import asof, changes, graph, history, quality, reconcile, sessions, sketches
+from tablewright.operators import asof, changes, erasure, graph, history, payloads, quality, reconcile, sessions, sketches
 from tablewright.operators.conform import conform_to_schema, rejected_rows
 from tablewright.operators.latest import latest_account_state, latest_repository_state, snapshot_candidates
 from tablewright.plans import loads, tables
@@ -375,6 +375,24 @@ def activity_with_account_state(spark: SparkSession, source_dir: str) -> DataFra
     return asof.activity_with_account_state(_activity(spark, source_dir), _accounts(spark, source_dir))
 
 
+def _kept_as_table(df: DataFrame, job: str, table: str) -> DataFrame:
+    """`df` written as a table of a new database and read back."""
+    name = tables.qualified(new_database(df.sparkSession, job), table)
+    df.write.format("parquet").saveAsTable(name)
+    return df.sparkSession.table(name)
+
+
+def activity_payload_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each event with its payload's members as typed columns, kept in a table."""
+    return _kept_as_table(payloads.payload_columns(_activity(spark, source_dir)), "activity_payload_columns", "activity_events")
+
+
+def erase_deleted_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The activity feed without the personal data of deleted accounts, kept in a table."""
+    cleaned = erasure.erase_deleted_accounts(_activity(spark, source_dir), _accounts(spark, source_dir))
+    return _kept_as_table(cleaned, "erase_deleted_accounts", "activity_log")
+
+
 def repository_owner_links(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each live repository with the id of the account that owns it."""
     return asof.repository_owner_links(_repos(spark, source_dir), _accounts(spark, source_dir))

@@ -12,5 +12,8 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(name: str) -> str:
-    return resources.files(__package__).joinpath(f"{name}.sql").read_text()
+def reference_sql(name: str, *given: str) -> str:
+    """A statement by name. Those in `given` come first in it, as tables under their own names."""
+    sql = resources.files(__package__).joinpath(f"{name}.sql").read_text()
+    tables = ",\n".join(f"{g} AS (\n{reference_sql(g)}\n)" for g in given)
+    return f"WITH {tables}\nSELECT * FROM (\n{sql}\n)" if given else sql
