@@ -126,13 +126,12 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     rows, window = beside_next(read_table(spark, folder, "documents"), "doc_id", "text")
     size = F.length("text")
     quarter = F.floor(size / 4).cast("int")
-    edited = F.concat(F.substring("text", F.lit(1), size - quarter), F.substring(F.lead("text", 1, "").over(window), F.lit(1), quarter))
-    hashed = rows.withColumn("edited", edited).withColumn("at", F.row_number().over(window)).select(
-        "id", "block", "at", "extra", size.cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
-        fingerprint("text").alias("own"), fingerprint("edited").alias("changed"),
+    edited = F.concat(F.substring("text", F.lit(1), size - quarter), F.substring("following", F.lit(1), quarter))
+    # The next text is hashed here once more: moving fingerprints to their neighbours costs more than that.
+    beside = rows.withColumn("following", F.lead("text", 1, "").over(window)).where(~F.col("extra")).withColumn("edited", edited).select(
+        "id", size.cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
+        fingerprint("text").alias("own"), fingerprint("edited").alias("changed"), fingerprint("following").alias("next"),
     )
-    in_order = Window.partitionBy("block").orderBy("at")  # the texts need not be moved again
-    beside = hashed.withColumn("next", F.lead("own").over(in_order)).where(~F.col("extra"))
     return beside.select(
         F.col("id").alias("doc_id"), "n_chars", "edited_sha256",
         F.lower(F.hex("own")).alias("fingerprint"), F.lower(F.hex("changed")).alias("edited_fingerprint"),

@@ -138,6 +138,17 @@ def test_next_document_is_found_across_blocks(docs, texts, nothing):
     assert multiset_fingerprint.beside_next(nothing, "doc_id", "text")[0].count() == 0
 
 
+def test_neighbours_are_fingerprinted_where_their_texts_meet(spark, docs, tmp_path):
+    """Texts move once, and fingerprints don't."""
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    found = multiset_fingerprint.document_fingerprints(spark, str(tmp_path))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"Exchange hashpartitioning\(block", plan)) == 1
+    rows = found.orderBy("doc_id").collect()
+    same = [a.near_next == 1 for a in rows]
+    assert same == [a.fingerprint == b.fingerprint for a, b in zip(rows, rows[1:] + rows[:1])]
+
+
 def test_languages_from_all_segmentations():
     """The forward sum equals an enumeration of all cuts."""
     data = np.frombuffer(b"abab", np.uint8)
