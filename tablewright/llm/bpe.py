@@ -82,7 +82,6 @@ class WordEncoder:
         suffix, symbols = model["end_of_word_suffix"], str.maketrans(byte_symbols())
         plain = lambda s: s[: -len(suffix)].translate(symbols) + END if s.endswith(suffix) else s.translate(symbols)
         self.ids = {plain(s): i for s, i in model["vocab"].items()}
-        self.strings = {i: s for s, i in self.ids.items()}
         self.specials = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.names = {i: s for s, i in (model["vocab"] | self.specials).items()}
         self.pattern, self.rare_pattern = split_patterns(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
@@ -109,7 +108,6 @@ class WordEncoder:
         self.holds_alone = np.zeros(size + 1, bool)  # one more, for a suffix cut from its word: -1
         self.holds_alone[list(self.ids.values())] = (np.diff(starts, append=len(tokens)) == 1) & (tokens[starts] == list(self.ids.values()))
         self.packed: dict[str, bytes] = {}
-        self.decoded: dict[str, str] = {}
 
     def merge_rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         keys = left << 32 | right
@@ -198,10 +196,9 @@ class WordEncoder:
             self.keep([words[i] for i in failed], tokens, first, np.append(first[1:], len(tokens)))
 
     def keep(self, words: list[str], tokens: np.ndarray, first: np.ndarray, stop: np.ndarray) -> None:
-        packed, names = tokens.astype("<u4").tobytes(), [*map(self.names.get, tokens.tolist())]
+        packed = tokens.astype("<u4").tobytes()
         for word, a, b in zip(words, first.tolist(), stop.tolist()):
             self.packed[word] = packed[4 * a : 4 * b]
-            self.decoded[word] = " ".join(names[a:b])
 
     def words(self, text: str) -> list[str]:
         """The words of a text after normalizing it, special tokens by their own strings."""
@@ -217,14 +214,15 @@ class WordEncoder:
         """For each text its ids, packed as little-endian unsigned 32-bit integers, and their decoding."""
         split = [self.words(t or "") for t in texts]
         for s, i in self.specials.items():
-            self.packed[s], self.decoded[s] = i.to_bytes(4, "little"), s
+            self.packed[s] = i.to_bytes(4, "little")
         if new := list(set().union(*split) - self.packed.keys()):
             self.learn(new)
         for words in split:
-            yield b"".join(map(self.packed.__getitem__, words)), " ".join(map(self.decoded.__getitem__, words))
+            packed = b"".join(map(self.packed.__getitem__, words))
+            yield packed, " ".join(map(self.names.__getitem__, np.frombuffer(packed, "<u4").tolist()))
         if len(self.packed) > CACHED_WORDS:  # frequent words come early and stay
             for word in new:
-                del self.packed[word], self.decoded[word]
+                del self.packed[word]
 
 
 @lru_cache(maxsize=1)

@@ -32,7 +32,7 @@ def piece_hashes(vocabulary_file: str) -> np.ndarray:
     with open(vocabulary_file, "rb") as f:
         pieces = {base64.b64decode(line.split()[0]).strip().lower() for line in f if line.strip()}
     pieces = {p for p in pieces if 0 < len(p) <= LONGEST_PIECE and LETTERS[[*p]].all()} | {bytes([b]) for b in np.flatnonzero(LETTERS)}
-    factors = powers(LONGEST_PIECE)[0]
+    factors = powers(LONGEST_PIECE)
     return np.unique([np.sum(BYTE_VALUES[[*p]] * factors[: len(p)], dtype=np.uint64) for p in pieces])
 
 

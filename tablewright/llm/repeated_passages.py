@@ -99,7 +99,7 @@ def repeated_places(around: np.ndarray, low: np.ndarray, high: np.ndarray, lengt
     """
     n, centre = len(around), length - length // ANCHOR_SHARE
     prefix = np.zeros((n, around.shape[1] + 1), np.uint64)
-    np.cumsum(BYTE_VALUES[around] * powers(around.shape[1])[0][: around.shape[1]], axis=1, out=prefix[:, 1:])
+    np.cumsum(BYTE_VALUES[around] * powers(around.shape[1]), axis=1, out=prefix[:, 1:])
     found = np.zeros((n, centre + 1), bool)
     order = suffix_order(around, prefix, centre)
     for j in range(centre + 1):
@@ -181,7 +181,7 @@ def repeated_runs(docs: DataFrame, length: int) -> DataFrame:
         left, right = (packed[:, i : i + 2].copy().view("<u2")[:, 0].astype(int) for i in (0, 2))
         key, row, at, low, high = (table.column(c).to_numpy() for c in ("key", "row", "at", "low", "high"))
         low, high = np.maximum(low, length - right), np.minimum(high, left)  # strings inside the text
-        whole = (BYTE_VALUES[packed] * powers(packed.shape[1])[0][: packed.shape[1]]).sum(axis=1, dtype=np.uint64)
+        whole = (BYTE_VALUES[packed] * powers(packed.shape[1])).sum(axis=1, dtype=np.uint64)
 
         # Where two rows agree in all bytes, so do all their strings. Others are compared, one row of each kind.
         order = np.lexsort((whole, key))

@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -11,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tablewright.llm import bpe, decontamination, language, multiset_fingerprint, near_duplicates, quality, repeated_passages, secret_scan, surrogates, url_filter
+from tablewright.llm import bpe, decontamination, hashing, language, multiset_fingerprint, near_duplicates, quality, repeated_passages, secret_scan, surrogates, url_filter
 
 WORDS = "river stone light garden winter letter market bridge silver morning window paper forest music harbour kitchen".split()
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -213,6 +214,20 @@ def test_lines_common_to_many_texts(spark, monkeypatch):
     assert [(got[i].n_removed, bytes(got[i].kept)) for i in range(len(texts))] == [*without_repeats(texts, 60)]
 
 
+def test_hashes_of_a_long_text_leave_no_tables():
+    data = np.random.default_rng(9).integers(0, 256, 6_000_000).astype(np.uint8)
+    tracemalloc.start()
+    try:
+        data[5_999_000:5_999_050] = data[4_090:4_140]
+        prefix, at = hashing.prefix_hashes(data), np.array([4_090, 5_999_000, 7])
+        same, again, other = hashing.substring_hashes(prefix, at, at + 50)
+        assert same == again != other
+        del prefix
+        assert tracemalloc.get_traced_memory()[0] < 1_000_000
+    finally:
+        tracemalloc.stop()
+
+
 def test_surrogates(spark, nothing):
     # Invented people and numbers.
     rows = [(1, "Mail Ann.B@site.org or ann.b@site.org, call (212) 555-0100 or 212-555-0100."), (2, "Frau Weber, 10.1.2.3; Г-н Петров"), (3, None), (4, "ann.b@site.org"), (5, "")]
