@@ -123,20 +123,25 @@ def joined_runs(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.n
 
 
 def repeated_runs(docs: DataFrame, length: int) -> DataFrame:
-    """Runs of bytes, (`row`, `spans`), covered by strings that occur twice in (`row`, `text`)."""
+    """For each kind of text in (`digest`, `text`), its number of `copies` and the `spans` of repeated strings.
+
+    Spans are runs of bytes covered by strings that occur twice, where a text and its exact copies count
+    as one. Texts are known by their digests until their anchors are found, so none has to be stored.
+    """
     centre = length - length // ANCHOR_SHARE
 
     def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, _, data, bounds in text_chunks(batch.column(1)):
+            for row, end, data, bounds in text_chunks(batch.column(1)):
                 places, hashes, _, _ = anchors_of(data, bounds, length)
                 text = np.searchsorted(bounds, places, "right") - 1
                 order = np.lexsort((hashes, text))
                 text, hashes = text[order], hashes[order]
                 new = np.flatnonzero(np.concatenate([[True], (text[1:] != text[:-1]) | (hashes[1:] != hashes[:-1])])) if len(text) else np.zeros(0, int)
                 times = np.diff(new, append=len(text))
-                rows = batch.column(0).take(pa.array(row + text[new]))
-                yield pa.RecordBatch.from_arrays([rows, pa.array(hashes[new].view(np.int64)), pa.array(times.astype(np.int32))], ["row", "gram", "times"])
+                first = pa.array(np.searchsorted(text[new], np.arange(end - row + 1)).astype(np.int32))
+                lists = [pa.ListArray.from_arrays(first, pa.array(x)) for x in (hashes[new].view(np.int64), times.astype(np.int32))]
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, end - row), *lists], ["digest", "gram", "times"])
 
     def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -212,10 +217,15 @@ def repeated_runs(docs: DataFrame, length: int) -> DataFrame:
         reach = np.maximum.reduceat(stops, new) if len(rows) else stops
         return pa.RecordBatch.from_arrays([pa.array(rows[new]), pa.array(starts[new].astype(np.int32)), pa.array(reach.astype(np.int32))], ["row", "start", "stop"])
 
-    found = written(docs.mapInArrow(grams, "row long, gram long, times int"), "repeated_passages")
+    docs = docs.where(F.octet_length("text") >= length)
+    anchors = docs.mapInArrow(grams, "digest binary, gram array<long>, times array<int>").groupBy("digest")
+    anchors = anchors.agg(F.first("gram").alias("gram"), F.first("times").alias("times"), F.count("*").alias("copies"))
+    texts = written(anchors.select(F.monotonically_increasing_id().alias("row"), "*"), "repeated_passages")
+    found = texts.select("row", F.inline(F.arrays_zip("gram", "times")))
     twice = found.groupBy("gram").agg(F.sum("times").alias("times")).where("times > 1").select("gram")
-    wanted = found.join(twice, "gram").groupBy("row").agg(F.collect_list("gram").alias("grams"))
-    places = written(docs.join(wanted, "row").select("row", "text", "grams").mapInArrow(surroundings, PLACES), "repeated_passages")
+    wanted = found.join(twice, "gram").groupBy("row").agg(F.collect_list("gram").alias("grams")).join(texts.select("row", "digest"), "row")
+    once = docs.groupBy("digest").agg(F.first("text").alias("text"))
+    places = written(once.join(wanted, "digest").select("row", "text", "grams").mapInArrow(surroundings, PLACES), "repeated_passages")
 
     group = ["key", "low", "high"]
     runs = []
@@ -235,7 +245,8 @@ def repeated_runs(docs: DataFrame, length: int) -> DataFrame:
         alike = many.join(kinds.where("times > 1").select(*group, "around"), [*group, "around"]).withColumns(reach_of("around"))
         runs.append(alike.where(first <= last).select("row", (F.col("at") - last).alias("start"), (F.col("at") - first + length).alias("stop")))
         places = written(divided(kinds.where("low < high"), length), "repeated_passages")
-    return reduce(DataFrame.union, runs).where("row >= 0").groupBy("row").agg(F.array_sort(F.collect_set(F.struct("start", "stop"))).alias("spans"))
+    spans = reduce(DataFrame.union, runs).where("row >= 0").groupBy("row").agg(F.array_sort(F.collect_set(F.struct("start", "stop"))).alias("spans"))
+    return texts.select("row", "digest", "copies").join(spans, "row", "left").select("digest", "copies", "spans")
 
 
 def reach_of(around: str) -> dict[str, Column]:
@@ -273,7 +284,8 @@ def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Texts are their UTF-8 bytes, and strings never cross from one text to the next. They may repeat in
     the same text and overlap. All are judged on the texts as given. Returns `id_col`, `n_bytes`,
     `n_removed`, `spans` (maximal removed runs, as structs of `start` and `stop`) and `kept` (binary:
-    the remaining bytes). NULL counts as empty; repeated rows repeat each other.
+    the remaining bytes). NULL counts as empty; repeated rows repeat each other. `docs` is read three
+    times and should give the same texts each time.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -295,15 +307,12 @@ def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             )
 
     kind = docs.schema[id_col].dataType.simpleString()
-    text = F.col(text_col).alias("text")
-    rows = written(docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), text, F.sha2(text_col, 256).alias("digest")), "repeated_passages")
-    # A text with an exact copy goes whole. One of its copies stays in the search, for what other texts share with it.
-    size = F.octet_length("text")
-    copies = written(rows.where(size >= length).groupBy("digest").agg(F.min("row").alias("row"), F.count("*").alias("copies")), "repeated_passages")
-    whole = rows.where(size >= length).join(copies.where("copies > 1").select("digest"), "digest").select("row", F.array(F.struct(F.lit(0).alias("start"), size.alias("stop"))).alias("spans"))
-    runs = repeated_runs(rows.join(copies.select("row"), "row", "left_semi").select("row", "text"), length)
-    runs = runs.join(whole.select("row"), "row", "left_anti").union(whole)
-    return rows.join(runs, "row", "left").select("id", "text", "spans").mapInArrow(
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.unhex(F.sha2(text_col, 256)).alias("digest"))
+    runs = written(repeated_runs(rows.select("digest", "text"), length).where("copies > 1 or spans is not null"), "repeated_passages")
+    # A text with an exact copy goes whole.
+    whole = F.array(F.struct(F.lit(0).alias("start"), F.octet_length("text").alias("stop")))
+    spans = F.when(F.col("copies") > 1, whole).otherwise(F.col("spans"))
+    return rows.join(runs, "digest", "left").select("id", "text", spans.alias("spans")).mapInArrow(
         cut, f"`{id_col}` {kind}, n_bytes long, n_removed long, spans array<struct<start: int, stop: int>>, kept binary"
     )
 

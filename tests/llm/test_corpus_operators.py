@@ -6,6 +6,7 @@ import random
 import re
 import tracemalloc
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -214,6 +215,16 @@ def test_lines_common_to_many_texts(spark, monkeypatch):
     assert [(got[i].n_removed, bytes(got[i].kept)) for i in range(len(texts))] == [*without_repeats(texts, 60)]
 
 
+def test_repeated_passages_store_no_texts(spark, scratch):
+    stored = lambda: sum(p.stat().st_size for p in Path(scratch).rglob("repeated_passages/*/*.parquet"))
+    r = random.Random(8)
+    texts = ["".join(r.choices("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ", k=40_000)) for _ in range(20)]
+    before = stored()
+    got = by_id(repeated_passages.remove_repeated(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")))
+    assert all(bytes(got[i].kept).decode() == t for i, t in enumerate(texts))
+    assert 0 < stored() - before < 0.4 * sum(map(len, texts))
+
+
 def test_hashes_of_a_long_text_leave_no_tables():
     data = np.random.default_rng(9).integers(0, 256, 6_000_000).astype(np.uint8)
     tracemalloc.start()
