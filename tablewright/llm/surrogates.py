@@ -189,10 +189,12 @@ def replace_personal(docs: DataFrame, key: str, id_col: str = "doc_id", text_col
     The same key gives the same replacements for the same corpus. NULL and empty texts stay as they
     are, and repeated rows get equal results. An address keeps its local part's format only.
     """
-    text = F.col(text_col)
-    rows = docs.select(row_key(id_col, text_col).alias("row"), F.col(id_col).alias("id"), text.alias("text"))
-    personal = with_people(rows.where(F.col("text").rlike(PERSONAL)).dropDuplicates(["row"]))
-    cut = personal.select("row", F.posexplode(entities(F.col("text"), F.col("pattern"), F.col("people"))).alias("at", "part"))
+    searched = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(text_col).rlike(PERSONAL).alias("found"))
+    # In columns of their own, texts without personal data are read once more at the end and never shuffled.
+    split = written(searched.select("id", F.when(F.col("found"), F.col("text")).alias("personal"), F.when(F.col("found"), None).otherwise(F.col("text")).alias("other")), "surrogates")
+    rows = split.where("personal is not null").select(row_key("id", "personal").alias("row"), "id", F.col("personal").alias("text"))
+    people = with_people(rows.dropDuplicates(["row"]))
+    cut = people.select("row", F.posexplode(entities(F.col("text"), F.col("pattern"), F.col("people"))).alias("at", "part"))
     parts = written(cut.select("row", "at", "part.*"), "surrogates")
     given = distinct_surrogates(parts.where("kind is not null"), key)
     filled = parts.join(given, ["kind", "core"], "left")
@@ -201,9 +203,9 @@ def replace_personal(docs: DataFrame, key: str, id_col: str = "doc_id", text_col
         F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("at", piece.alias("piece")))), lambda p: p["piece"]), "").alias("replaced"),
         F.count("mention").alias("n_replaced"),
     )
-    return rows.join(rebuilt, "row", "left").select(
-        F.col("id").alias(id_col), F.coalesce("replaced", "text").alias(text_col), F.coalesce("n_replaced", F.lit(0)).cast("long").alias("n_replaced")
-    )
+    others = split.where("personal is null").select("id", "other", F.lit(0).cast("long"))
+    # Every text with personal data has parts, so the join loses none.
+    return others.union(rows.join(rebuilt, "row").select("id", "replaced", "n_replaced")).toDF(id_col, text_col, "n_replaced")
 
 
 def documents_without_personal_data(spark: SparkSession, folder: str) -> DataFrame:

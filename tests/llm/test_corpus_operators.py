@@ -252,6 +252,18 @@ def test_surrogates(spark, nothing):
     assert surrogates.replace_personal(nothing, "key").count() == 0
 
 
+def test_texts_without_personal_data_are_not_shuffled(spark):
+    # Invented people and numbers; rows come twice, and one text has two ids.
+    rows = [(1, "Nothing to see"), (2, None), (3, ""), (None, "Nothing to see"), (None, "Mail ann.b@site.org"), (4, "Mail ann.b@site.org"), (None, None)] * 2
+    got = surrogates.replace_personal(spark.createDataFrame(rows, "doc_id long, text string"), "key")
+    found = Counter((r.doc_id, r.text, r.n_replaced) for r in got.collect())
+    mail = next(text for i, text, _ in found if i == 4)
+    assert mail.endswith(".example.net")
+    assert found == Counter([(i, mail if text and "@" in text else text, int("@" in (text or ""))) for i, text in rows])
+    others, personal = (got._jdf.queryExecution().optimizedPlan().children().apply(i).toString() for i in (0, 1))
+    assert not re.search("Join|Aggregate", others) and re.search("Join", personal)
+
+
 def test_telephone_numbers_of_many_countries(spark):
     # Invented numbers.
     numbers = [
