actor_sessions: most sessions are finished where their events already are

Symptom: finding the sessions of 0.06 GB of activity shuffled 106 MB.
Evidence: after events were dealt by actor and chunk of time, all their sessions went through four more shuffles and a join, to find the few that go on in another chunk. The shuffle by chunk was also made twice, because the two sides of the join left out NULL keys at different places.
Fix: only sessions within one pause of an edge of their chunk are joined with their neighbours; all others are summed up in place. NULL keys are left out before the shuffle by chunk, so it is made once and used three times.
Effect: at 1 GB of input CPU 367 -> 321 s, shuffle 1.13 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 319 -> 386 MB; at 6 GB of input CPU 1004 -> 840 s, shuffle 6.83 -> 2.78 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.76 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 1678 -> 1208 MB; with hot keys, at 1 GB of input CPU 335 -> 328 s, shuffle 1.13 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 319 -> 386 MB.

@@ -14,32 +14,40 @@ def actor_sessions(activity: DataFrame, pause_seconds: int = 1800, chunk_seconds
     """Each actor's events grouped into sessions that end before a longer pause than ``pause_seconds``.
 
     An actor behind a large part of all events must not be one task. So
-    sessions are found within chunks of time first, and those that go on in
-    the next chunk are joined from one row per chunk and session.
+    sessions are found within chunks of time first. Only those near an edge
+    of their chunk can go on in another, and these are joined from one row
+    per chunk and session.
     """
     events = dedupe_events(activity.where("actor.id IS NOT NULL").select("event_id", F.col("actor.id").alias("actor_id"), F.col("repo.id").alias("repo_id"), "created_at"))
-    pause = pause_seconds * 1_000_000
+    pause, chunk_length = pause_seconds * 1_000_000, chunk_seconds * 1_000_000
     at = F.unix_micros("created_at")
 
     def begins(previous_end: Column, start: Column) -> Column:
         return F.coalesce((start - previous_end > pause).cast("long"), F.lit(1).cast("long"))
 
-    timed = events.select("actor_id", "repo_id", at.alias("at"), F.floor(at / F.lit(chunk_seconds * 1_000_000)).alias("chunk"))
+    # A chunk is named by the time at which it starts. With NULL keys left out here and not by the join, all that follows shares one shuffle.
+    timed = events.select("actor_id", "repo_id", at.alias("at"), (at - F.pmod(at, F.lit(chunk_length))).alias("chunk")).where("actor_id IS NOT NULL AND chunk IS NOT NULL")
     inside = Window.partitionBy("actor_id", "chunk").orderBy("at")
-    parts = timed.withColumn("begins", begins(F.lag("at").over(inside), F.col("at")))
-    parts = parts.withColumn("part", F.sum("begins").over(inside.rowsBetween(Window.unboundedPreceding, 0)))
-    visits = parts.groupBy("actor_id", "chunk", "part", "repo_id").agg(F.count("*").alias("events"), F.min("at").alias("first"), F.max("at").alias("last"))
+    so_far, throughout = (inside.rowsBetween(Window.unboundedPreceding, end) for end in (0, Window.unboundedFollowing))
+    parts = timed.select("*", begins(F.lag("at").over(inside), F.col("at")).alias("begins"), F.min("at").over(throughout).alias("earliest"), F.max("at").over(throughout).alias("latest"))
+    parts = parts.select("*", F.sum("begins").over(so_far).alias("part"), F.sum("begins").over(throughout).alias("parts"))
+    from_before = (F.col("part") == 1) & (F.col("earliest") - F.col("chunk") < pause)
+    into_next = (F.col("part") == F.col("parts")) & (F.col("chunk") + chunk_length - F.col("latest") <= pause)
+    visits = parts.groupBy("actor_id", "chunk", "part", (from_before | into_next).alias("at_edge"), "repo_id").agg(
+        F.count("*").alias("events"), F.min("at").alias("first"), F.max("at").alias("last")
+    )
+
+    def summed(visits: DataFrame, session: list[str], repos: Column) -> DataFrame:
+        start, end = F.timestamp_micros(F.min("first")), F.timestamp_micros(F.max("last"))
+        return visits.groupBy("actor_id", *session).agg(start.alias("session_start"), end.alias("session_end"), F.sum("events").alias("events"), repos.alias("repos")).drop(*session)
 
-    spans = visits.groupBy("actor_id", "chunk", "part").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    at_edges = visits.where("at_edge")
+    spans = at_edges.groupBy("actor_id", "chunk", "part").agg(F.min("first").alias("first"), F.max("last").alias("last"))
     across = Window.partitionBy("actor_id").orderBy("first")
     sessions = spans.withColumn("begins", begins(F.lag("last").over(across), F.col("first")))
     sessions = sessions.select("actor_id", "chunk", "part", F.sum("begins").over(across.rowsBetween(Window.unboundedPreceding, 0)).alias("session"))
-    return visits.join(sessions, ["actor_id", "chunk", "part"]).groupBy("actor_id", "session").agg(
-        F.timestamp_micros(F.min("first")).alias("session_start"),
-        F.timestamp_micros(F.max("last")).alias("session_end"),
-        F.sum("events").alias("events"),
-        F.countDistinct("repo_id").alias("repos"),
-    ).drop("session")
+    joined = summed(at_edges.join(sessions, ["actor_id", "chunk", "part"]), ["session"], F.countDistinct("repo_id"))
+    return summed(visits.where("NOT at_edge"), ["chunk", "part"], F.count("repo_id")).union(joined)
 
 
 def refetch_reasons(activity: DataFrame, snapshots: DataFrame, kind: str, who: str, event_name: str, fetched_name: str) -> DataFrame:
