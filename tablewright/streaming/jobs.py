@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablewright.functions import rules
-from tablewright.operators.conform import conform_to_schema, has_rejection, rejected_rows
+from tablewright.operators.conform import conform_to_schema, rejected_rows
 from tablewright.operators.latest import GONE, snapshot_candidates
 from tablewright.sources.feeds import (
     ACCOUNT_RENAMES,
@@ -194,10 +194,7 @@ def conform_accounts_stream(
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            users.write(
-                conform_to_schema(batch.where(~has_rejection(batch, USERS, ACCOUNT_RENAMES)), USERS, "fail", ACCOUNT_RENAMES),
-                batch_id,
-            )
+            users.write(conform_to_schema(batch, USERS, "drop", ACCOUNT_RENAMES), batch_id)
             quarantine.write(rejected_rows(batch, USERS, ["record_id"], ACCOUNT_RENAMES), batch_id)
         finally:
             batch.unpersist()

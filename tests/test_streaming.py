@@ -64,6 +64,26 @@ def test_conform_stream_restarts_without_loss_or_doubling(spark, sf01):
     assert quarantine.count() > 0
 
 
+def test_conform_stream_checks_each_value_once_for_users(spark, monkeypatch):
+    # Made-up accounts: one comes twice, one has only NULLs, two hold values that do not fit, one is gone.
+    rows = [(1, 200, "ann", "7"), (1, 200, "ann", "7"), (2, 200, None, None), (3, 200, "x" * 300, "8"), (4, 200, "bob", "none"), (5, 404, "eve", "9")]
+    feed = spark.createDataFrame(rows, "record_id long, http_status int, login string, id string")
+    landing = tempfile.mkdtemp(prefix="landing-")
+    feed.write.mode("append").parquet(landing)
+    plans, write = [], sj.BatchFolderSink.write
+
+    def noted(sink, df, batch_id):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        write(sink, df, batch_id)
+
+    monkeypatch.setattr(sj.BatchFolderSink, "write", noted)
+    users, quarantine = sj.conform_accounts_stream(spark, landing, tempfile.mkdtemp(prefix="stream-out-"))
+    assert sorted(map(tuple, users.select("login", "users_id").collect()), key=str) == [("ann", 7), ("ann", 7), (None, None)]
+    assert sorted(map(tuple, quarantine.select("record_id", "column_name", "reason").collect())) == [(3, "login", "too_long"), (4, "users_id", "not_bigint")]
+    # Rows that passed the filter are not checked again for a value to stop at.
+    assert len(plans) == 2 and "raise_error" not in plans[0]
+
+
 def test_rejection_count_stream_restarts(spark, sf01):
     from tablewright.operators.conform import rejected_rows
 
